@@ -24,14 +24,17 @@ from churnflow.session import materialize, shuffle_partitions
 BROADCAST_ROWS_LIMIT = 200_000
 
 
-def _same(a, b) -> bool:
-    if a is None or (not isinstance(a, (str, bytes)) and pd.isna(a)):
-        return b is None or (not isinstance(b, (str, bytes)) and pd.isna(b))
-    return a == b
+def _local_prefix(group_cols: list[str], weight_pairs: list[tuple[str, str]]):
+    """Build the per-partition function: exclusive running sums within each group.
 
+    The function refers to nothing from this package, so workers need only
+    pandas and NumPy.
+    """
 
-def _local_prefix(group_cols: list[str], weight_pairs: list[tuple[str, str]]):
-    """Build the per-partition function: exclusive running sums within each group."""
+    def same(a, b) -> bool:
+        if a is None or (not isinstance(a, (str, bytes)) and pd.isna(a)):
+            return b is None or (not isinstance(b, (str, bytes)) and pd.isna(b))
+        return a == b
 
     def run(batches):
         carry_key = None
@@ -57,7 +60,7 @@ def _local_prefix(group_cols: list[str], weight_pairs: list[tuple[str, str]]):
             if carry is None:
                 continues = False
             elif group_cols:
-                continues = all(_same(pdf[c].iloc[0], k) for c, k in zip(group_cols, carry_key))
+                continues = all(same(pdf[c].iloc[0], k) for c, k in zip(group_cols, carry_key))
             else:
                 continues = True
             excl = np.cumsum(w, axis=0) - w

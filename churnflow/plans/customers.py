@@ -146,6 +146,12 @@ ok AS (SELECT * FROM c WHERE {_COMPLETE}),
 r AS (SELECT *, row_number() OVER (PARTITION BY RowNumber, CustomerId ORDER BY {_ORDER_CLEAN}) AS rn FROM ok)
 SELECT {", ".join(CLEAN_COLUMNS)} FROM r WHERE rn = 1"""
 
+CLEAN_WITH_ORDER_SQL = f"""
+WITH c AS ({CANONICAL_RECORDS_SQL}),
+ok AS (SELECT * FROM c WHERE {_COMPLETE}),
+r AS (SELECT *, row_number() OVER (PARTITION BY RowNumber, CustomerId ORDER BY {_ORDER_CLEAN}) AS rn FROM ok)
+SELECT {", ".join(CLEAN_COLUMNS)}, landed_at, source_file, line_no FROM r WHERE rn = 1"""
+
 DROP_MISSING_SQL = f"SELECT * FROM churn_raw WHERE {_COMPLETE}"
 
 DEDUP_KEEP_FIRST_SQL = f"""
