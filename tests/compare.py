@@ -10,9 +10,9 @@ def _norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0:
+        if v == 0 or abs(v) < 1e-9:
             return 0.0
-        return round(v, digits)
+        return float(f"{round(v, digits):.9g}")
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
