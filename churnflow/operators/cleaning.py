@@ -23,20 +23,20 @@ from churnflow.schema import (
     RECORD_ORDER,
 )
 
-# Leading and trailing white space (spaces, tabs, line breaks).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters trimmed from both ends of a category: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def canonical_category(col: str, levels: list[str]) -> Column:
     """Trim white space, match ``levels`` ignoring case, and spell the match canonically.
 
-    Any other value becomes NULL.
+    Any other value becomes NULL. One trim, one lower-casing and one map lookup
+    per value.
     """
-    cleaned = F.lower(F.regexp_replace(F.col(col), _EDGE_SPACE, ""))
-    expr = F.lit(None).cast("string")
-    for level in reversed(levels):
-        expr = F.when(cleaned == F.lit(level.lower()), F.lit(level)).otherwise(expr)
-    return expr
+    key = F.lower(F.btrim(F.col(col), F.lit(WHITE_SPACE)))
+    spelling = F.create_map(*[x for level in levels for x in (F.lit(level.lower()), F.lit(level))])
+    return F.try_element_at(spelling, key)
 
 
 def canonicalize_categories(df: DataFrame, levels: dict[str, list[str]] = CATEGORY_LEVELS) -> DataFrame:
