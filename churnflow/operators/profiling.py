@@ -104,7 +104,6 @@ def profile(df: DataFrame, columns: list[str]) -> DataFrame:
     )
     distinct = distinct_counts(df, columns)
     out = stats.join(F.broadcast(distinct), "column", "left")
-    del spark
     return out.orderBy("_pos").select(
         "column", "type", "present", "missing", "distinct", "min", "max", "mean", "stddev"
     )
