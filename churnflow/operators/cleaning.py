@@ -64,6 +64,14 @@ def first_per_key(df: DataFrame, keys: list[str] = KEY, order_by: list[str] = RE
     return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order_by + others]).select(*df.columns)
 
 
+def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Remove ``columns``; unlike ``DataFrame.drop`` an unknown name is an error."""
+    unknown = [c for c in columns if c not in df.columns]
+    if unknown:
+        raise ValueError(f"cannot drop unknown columns {unknown}")
+    return df.drop(*columns)
+
+
 def clean_records(landed: DataFrame, keep_order: bool = True) -> DataFrame:
     """Canonical categories, complete rows only, then the first row per customer key.
 
@@ -72,7 +80,7 @@ def clean_records(landed: DataFrame, keep_order: bool = True) -> DataFrame:
     """
     rows = landed.select(*CSV_COLUMNS, *RECORD_ORDER)
     rows = drop_missing(canonicalize_categories(rows))
-    first = first_per_key(rows.drop("Surname"))
+    first = first_per_key(drop_columns(rows, ["Surname"]))
     cols = CLEAN_COLUMNS + (RECORD_ORDER if keep_order else [])
     return first.select(*cols)
 

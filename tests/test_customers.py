@@ -27,3 +27,21 @@ def test_matches_sql(spark, request, which, name, job, sql):
     got = rows_of(job(spark, data_dir))
     want = duck(data_dir).execute(sql).fetchall()
     assert same_rows(got, want), diff(got, want)
+
+
+def test_storage_jobs(spark, sf001):
+    from churnflow.plans import storage
+
+    got = rows_of(storage.table_overwrite(spark, sf001))
+    want = duck(sf001).execute(customers.CLEAN_CUSTOMERS_SQL).fetchall()
+    assert same_rows(got, want)
+    assert storage.table_scan(spark, sf001).count() == duck(sf001).execute("SELECT count(*) FROM churn_raw").fetchall()[0][0]
+
+
+def test_drop_columns_rejects_unknown(spark):
+    from churnflow.operators.cleaning import drop_columns
+
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert drop_columns(df, ["a"]).columns == ["b"]
+    with pytest.raises(ValueError):
+        drop_columns(df, ["c"])

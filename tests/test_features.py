@@ -91,3 +91,17 @@ def test_ratio_zero_age(spark):
     df = spark.createDataFrame([(1, 0), (0, 0), (3, -2)], "Tenure int, Age int")
     got = [r[0] for r in df.select(fx.ratio("Tenure", "Age")).collect()]
     assert got == [None, None, -1.5]
+
+
+def test_distributed_quantiles_match_percentile(spark, sf001, monkeypatch):
+    from churnflow.operators import ordering
+    from churnflow.plans.customers import clean_table
+
+    clean = clean_table(spark, sf001)
+    cols = ["CreditScore", "Age", "EstimatedSalary", "Balance"]
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    direct = ordering.exact_quantiles(clean, cols, probs)
+    monkeypatch.setattr(ordering, "PERCENTILE_DISTINCT_LIMIT", 0)
+    distributed = ordering.exact_quantiles(clean, cols, probs)
+    for c in cols:
+        assert all(abs(a - b) <= 1e-9 * max(1.0, abs(a)) for a, b in zip(direct[c], distributed[c])), c
