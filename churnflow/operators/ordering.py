@@ -153,7 +153,7 @@ def _interpolate(values: dict[int, float], n: int, p: float) -> float:
 
 # Columns with at most this many distinct values (by sketch) use Spark's exact
 # ``percentile`` aggregate, whose buffer holds one count per distinct value.
-PERCENTILE_DISTINCT_LIMIT = 100_000
+PERCENTILE_DISTINCT_LIMIT = 2_000_000
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float] | None]:

@@ -27,6 +27,8 @@ from churnflow.session import materialize
 
 # Final buckets of at most this many rows are sorted to find a cut exactly.
 SELECT_SORT_LIMIT = 20_000
+# Grid levels finer than the one sized for uniform density.
+FINER_LEVELS = 6
 
 
 def seeded_hash(seed: int, keys: list[str]) -> Column:
@@ -99,9 +101,17 @@ def three_way_sizes(n: int, test_fraction: float = 0.2, validation_fraction: flo
     return t, math.ceil(validation_fraction * (n - t))
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Sum of squared differences of two equal-length arrays, added in element order."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+def squared_distance(a: Column, b: Column, dims: int) -> Column:
+    """Sum of squared differences of two arrays of length ``dims``, added in element order.
+
+    Written as plain arithmetic on array elements (not a higher-order function)
+    so that it is compiled by whole-stage code generation.
+    """
+    total = None
+    for i in range(dims):
+        d = a[i] - b[i]
+        total = d * d if total is None else total + d * d
+    return total
 
 
 def _widest_two(points: DataFrame, dims: int) -> list[int]:
@@ -157,7 +167,10 @@ def nearest_neighbours(
     )
     x0, x1, y0, y1, nv = vectors.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y"), F.count("*")).first()
     area = max((x1 - x0) * (y1 - y0), 1e-12)
-    side = max(math.sqrt(area * per_cell / max(nv, 1)), 1e-9)
+    # Cells hold about ``per_cell`` vectors at uniform density; finer levels serve
+    # crowded regions (many rows sharing a value of a grid feature), coarser ones
+    # sparse regions. Each vector uses the finest level that suits it.
+    side = max(math.sqrt(area * per_cell / max(nv, 1)), 1e-9) / (2.0**FINER_LEVELS)
     span = max(x1 - x0, y1 - y0, side)
     levels = max(1, int(math.ceil(math.log(span / side, 2))) + 2)
 
@@ -183,40 +196,42 @@ def nearest_neighbours(
             "*", (F.col("_qcx") + F.col("_dx")).alias("_cx"), (F.col("_qcy") + F.col("_dy")).alias("_cy")
         ).drop("_dx", "_dy")
         return cand.join(grid, ["_lv", "_cx", "_cy"]).withColumn(
-            "_d", F.sqrt(squared_distance(F.col("features"), F.col("_of")))
+            "_d", F.sqrt(squared_distance(F.col("features"), F.col("_of"), dims))
         )
 
-    # Pass 1: from the 3 x 3 cells around each vector, at the finest level where
-    # they hold at least k other points, an upper bound on the k-th distance.
-    unresolved = vectors.select("_vid", "features", "_members", "_mult", "_x", "_y")
-    found = []
-    for lv in range(levels):
-        size = side * (2.0**lv)
-        qx, qy = cells(F.lit(size))
-        q = unresolved.select("*", F.lit(lv).alias("_lv"), qx.alias("_qcx"), qy.alias("_qcy"))
-        cand = probe(q, F.lit(1))
-        cand = cand.withColumn(
-            "_cnt", F.when(F.col("_ovid") == F.col("_vid"), F.col("_mult") - 1).otherwise(F.col("_omult"))
-        )
-        upto = Window.partitionBy("_vid").orderBy("_d", "_ovid").rowsBetween(Window.unboundedPreceding, 0)
-        cand = materialize(cand.withColumn("_cum", F.sum("_cnt").over(upto)))
-        reach = cand.groupBy("_vid").agg(
-            F.max("_cum").alias("_total"), F.min(F.when(F.col("_cum") >= k, F.col("_d"))).alias("_r")
+    # Pass 1: pick for each vector the finest level whose 3 x 3 cells around it
+    # hold at least k other rows (from per-cell row counts, no pairs), then take
+    # the k-th distance among those candidates as an upper bound on the true one.
+    counts = grid.groupBy("_lv", "_cx", "_cy").agg(F.sum("_omult").alias("_n"))
+    lv_q = F.lit(side) * F.pow(F.lit(2.0), F.col("_lv"))
+    qx, qy = cells(lv_q)
+    around = (
+        vectors.select("_vid", "_x", "_y", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lv"))
+        .select("_vid", "_lv", qx.alias("_qcx"), qy.alias("_qcy"))
+        .select("*", F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_dx"))
+        .select("*", F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_dy"))
+        .select("_vid", "_lv", (F.col("_qcx") + F.col("_dx")).alias("_cx"), (F.col("_qcy") + F.col("_dy")).alias("_cy"))
+    )
+    reach = around.join(counts, ["_lv", "_cx", "_cy"]).groupBy("_vid", "_lv").agg(F.sum("_n").alias("_n"))
+    start = materialize(
+        vectors.join(
+            reach.filter(F.col("_n") - 1 >= k)
+            .groupBy("_vid")
+            .agg(F.min("_lv").alias("_lv")),
+            "_vid",
         )
-        done = reach.filter(F.col("_total") >= k).select("_vid", "_r")
-        found.append((done, cand.join(done.select("_vid"), "_vid", "left_semi")))
-        unresolved = materialize(unresolved.join(done, "_vid", "left_anti"))
-        if unresolved.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("neighbour search did not cover every point")
+    )
+    q = start.select("_vid", "features", "_members", "_mult", "_lv", *[c.alias(n) for c, n in zip(cells(lv_q), ("_qcx", "_qcy"))])
+    cand = probe(q, F.lit(1)).withColumn(
+        "_cnt", F.when(F.col("_ovid") == F.col("_vid"), F.col("_mult") - 1).otherwise(F.col("_omult"))
+    )
+    upto = Window.partitionBy("_vid").orderBy("_d", "_ovid").rowsBetween(Window.unboundedPreceding, 0)
+    first_pass = materialize(cand.withColumn("_cum", F.sum("_cnt").over(upto)))
+    radius = first_pass.groupBy("_vid").agg(F.min(F.when(F.col("_cum") >= k, F.col("_d"))).alias("_r"))
 
     if exact:
         # Pass 2: every vector inside the box of that radius, read from the level
         # whose cells are at least as large as the radius.
-        radius = found[0][0]
-        for part, _ in found[1:]:
-            radius = radius.unionByName(part)
         level = F.ceil(F.log2(F.greatest(F.col("_r") / side, F.lit(1e-300)))).cast("int")
         q = vectors.join(radius, "_vid").withColumn("_lv", F.greatest(F.lit(0), F.least(F.lit(levels - 1), level)))
         size = F.lit(side) * F.pow(F.lit(2.0), F.col("_lv"))
@@ -227,9 +242,7 @@ def nearest_neighbours(
         )
         cand = probe(q, F.col("_rc")).filter(F.col("_d") <= F.col("_r"))
     else:
-        cand = found[0][1]
-        for _, part in found[1:]:
-            cand = cand.unionByName(part)
+        cand = first_pass
 
     # Expand vectors to member rows and keep each row's k nearest other rows.
     pairs = (

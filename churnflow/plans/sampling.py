@@ -34,24 +34,28 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return add_holdout_split(materialize(rows), seed).select(*KEY, "split")
 
 
-def split_feature_table(spark: SparkSession, data_dir: str, ws: Workspace, seed: int = DEFAULT_SEED) -> DataFrame:
+def split_feature_table(
+    spark: SparkSession, data_dir: str, ws: Workspace, seed: int = DEFAULT_SEED, split: DataFrame | None = None
+) -> DataFrame:
     """Split 60/20/20 and store: the test table without its label, and the labelled
-    training and validation rows. Returns (keys, split) as stored."""
-    rows, spec = build_features(spark, data_dir)
-    split = ws.replace("feature_splits", add_three_way_split(materialize(rows), seed))
+    training and validation rows. Returns (keys, split) as stored. A split computed
+    earlier from the same sources may be passed in."""
+    if split is None:
+        rows, _ = build_features(spark, data_dir)
+        split = add_three_way_split(materialize(rows), seed)
+    split = ws.replace("feature_splits", split)
     ws.replace("test_table", split.filter(F.col("split") == "test").select(*TEST_TABLE_COLUMNS))
     ws.replace("model_rows", split.filter(F.col("split") != "test"))
-    spark.createDataFrame([(spec.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").json(
-        ws.table_path("feature_spec")
-    )
     return split
 
 
 def split_and_store_test(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the feature table into train, validation and test rows and store the test
     rows without their label."""
-    ws = Workspace.for_sources(spark, data_dir)
-    return split_feature_table(spark, data_dir, ws, seed).select(*KEY, "split")
+    from churnflow.plans.models import ChurnWorkflow
+
+    wf = ChurnWorkflow(spark, data_dir, seed=seed)
+    return split_feature_table(spark, data_dir, wf.ws, seed, wf.splits()).select(*KEY, "split")
 
 
 def labelled_points(rows: DataFrame) -> DataFrame:
