@@ -50,12 +50,16 @@ def feature_rows(clean: DataFrame, spec: fx.FeatureSpec) -> DataFrame:
     return clean.withColumns(derived).select(*FEATURE_TABLE_COLUMNS)
 
 
-def build_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, fx.FeatureSpec]:
+def build_features(
+    spark: SparkSession, data_dir: str, clean: DataFrame | None = None
+) -> tuple[DataFrame, fx.FeatureSpec]:
     """The feature table (lazy over checkpointed inputs) and its fitted spec.
 
-    Raises before anything is written if the quantile bins cannot be fitted.
+    ``clean`` (clean customers with their record order) defaults to the clean
+    customers of the landed records in ``data_dir``. Raises before anything is
+    written if the quantile bins cannot be fitted.
     """
-    clean = materialize(clean_with_order(spark, data_dir))
+    clean = materialize(clean if clean is not None else clean_with_order(spark, data_dir))
     spec = fit_feature_spec(clean)
     banded = with_balance_bands(clean, spec.balance_bands)
     return feature_rows(banded, spec), spec

@@ -89,21 +89,33 @@ def _digest(*parts) -> str:
 class ChurnWorkflow:
     """One run of the modelling workflow over the tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, ws: Workspace | None = None, seed: int = sp.DEFAULT_SEED):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        ws: Workspace | None = None,
+        seed: int = sp.DEFAULT_SEED,
+        clean: DataFrame | None = None,
+        tag: str = "landed",
+    ):
+        """``clean`` overrides the clean customers (with record order) the features are
+        built from; ``tag`` then names that input in cache keys."""
         self.spark = spark
         self.data_dir = data_dir
         self.ws = ws or Workspace.for_sources(spark, data_dir)
         self.seed = seed
+        self.clean = clean
+        self.tag = tag
 
     # Data -----------------------------------------------------------------
     def splits(self) -> DataFrame:
         """Feature rows with their 60/20/20 ``split`` (cached)."""
 
         def build():
-            rows, _ = build_features(self.spark, self.data_dir)
+            rows, _ = build_features(self.spark, self.data_dir, self.clean)
             return sp.add_three_way_split(materialize(rows), self.seed)
 
-        return cached_table(self.ws, f"splits-{self.seed}", build)
+        return cached_table(self.ws, f"splits-{self.tag}-{self.seed}", build)
 
     def test_table(self) -> DataFrame:
         """The stored test table: feature columns and identifiers, no label."""
@@ -123,17 +135,17 @@ class ChurnWorkflow:
             points = materialize(sp.labelled_points(self.rows("train")))
             return sp.balanced(points, sp.oversample(points, self.seed))
 
-        return cached_table(self.ws, f"balanced-{self.seed}", build)
+        return cached_table(self.ws, f"balanced-{self.tag}-{self.seed}", build)
 
     # Models ---------------------------------------------------------------
     def fit_fixed(self, name: str) -> tuple[PipelineModel, str]:
         spec = FIXED_MODELS[name]
-        key = f"{name}-{_digest(spec.key(), self.seed, FEATURE_COLUMNS)}"
+        key = f"{name}-{self.tag}-{_digest(spec.key(), self.seed, FEATURE_COLUMNS)}"
         return cached_model(self.ws, key, lambda: tr.fit(self.balanced(), spec, FEATURE_COLUMNS, TRAIN_PARTITIONS))
 
     def search(self, max_trials: int = 20, time_budget_s: float = 60.0) -> tuple[DataFrame, PipelineModel, str]:
         """Model search on folds of the (not oversampled) training rows; refit the winner."""
-        key = f"search-{_digest(max_trials, time_budget_s, SEARCH_SEED, self.seed)}"
+        key = f"search-{self.tag}-{_digest(max_trials, time_budget_s, SEARCH_SEED, self.seed)}"
         trials_path = self.ws.cache_path("tables", f"{key}-trials")
         if not _exists(self.spark, trials_path):
             points = sp.labelled_points(self.rows("train")).withColumn(
@@ -217,16 +229,27 @@ class ChurnWorkflow:
                 out.append(int(n))
         return sorted(out)
 
-    def ensure_registered(self) -> dict[str, int]:
-        """Train, evaluate and register the four models once per workspace."""
-        if self.ws.has_table("model_registry"):
-            reg = self.ws.read("model_registry").groupBy("model_name").agg(F.max("model_version")).collect()
-            return {r[0]: int(r[1]) for r in reg}
-        return {r["model_name"]: r["model_version"] for r in train_and_register(self).collect()}
+    def registered_here(self) -> dict[str, int]:
+        """Latest version of each model registered in this workspace."""
+        if not self.ws.has_table("model_registry"):
+            return {}
+        reg = self.ws.read("model_registry").groupBy("model_name").agg(F.max("model_version")).collect()
+        return {r[0]: int(r[1]) for r in reg}
+
+    def ensure_registered(self, names: list[str] | None = None) -> dict[str, int]:
+        """Train, evaluate and register the named models (default: all four) unless this
+        workspace has registered them already; returns their versions."""
+        wanted = names or [*FIXED_MODELS, SEARCH_MODEL]
+        done = self.registered_here()
+        for name in wanted:
+            if name not in done:
+                done[name] = register_model(self, name)
+        return {n: done[n] for n in wanted}
 
     def resolve(self, name: str, version: int | None) -> tuple[PipelineModel, str, list[str]]:
         """A registered and saved model by name and version (default: latest saved)."""
-        self.ensure_registered()
+        if name in FIXED_MODELS or name == SEARCH_MODEL:
+            self.ensure_registered([name])
         saved = self.saved_versions(name)
         if version is None:
             if not saved:
@@ -257,13 +280,20 @@ def _metrics(scored: DataFrame) -> dict[str, float]:
     return {"auc": float(auc), "accuracy": float(acc), "log_loss": float(ll)}
 
 
+def register_model(wf: ChurnWorkflow, name: str) -> int:
+    """Fit (or reuse) model ``name``, evaluate it on validation rows, and register it."""
+    model, _ = wf.model(name)
+    m = _metrics(wf.validation_scores(model))
+    params = FIXED_MODELS[name].as_params() if name in FIXED_MODELS else _search_params(wf)
+    return wf.register(name, model, params, m)
+
+
 def train_and_register(wf: ChurnWorkflow) -> DataFrame:
     rows = []
     for name in [*FIXED_MODELS, SEARCH_MODEL]:
-        model, _ = wf.model(name)
-        m = _metrics(wf.validation_scores(model))
-        params = FIXED_MODELS[name].as_params() if name in FIXED_MODELS else _search_params(wf)
-        version = wf.register(name, model, params, m)
+        version = register_model(wf, name)
+        reg = wf.ws.read("runs").filter((F.col("model_name") == name) & (F.col("model_version") == version))
+        m = {r["metric"]: r["value"] for r in reg.collect()}
         rows.append((name, version, m["auc"], m["accuracy"], m["log_loss"]))
     return wf.spark.createDataFrame(
         rows, "model_name string, model_version int, auc double, accuracy double, log_loss double"
