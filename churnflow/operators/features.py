@@ -9,7 +9,6 @@ code-generated stage.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -153,7 +152,3 @@ class FeatureSpec:
 def apply_bins(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add the fitted equal-frequency bins; values outside the fitted range go to the end bins."""
     return df.withColumns({out: right_closed_bin(src, spec.edges[src]) for src, out in spec.bin_columns.items()})
-
-
-def isfinite(x: float) -> bool:
-    return not (math.isnan(x) or math.isinf(x))

@@ -212,7 +212,3 @@ def _distributed_quantiles(df: DataFrame, columns: list[str], probs: list[float]
         if n:
             result[c] = [_interpolate(found[c], n, p) for p in probs]
     return result
-
-
-def order_keys(*cols: str | Column) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]

@@ -35,19 +35,28 @@ def _present_value(df: DataFrame, c: str):
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact number of distinct present values per column: (column, distinct).
 
-    Values are unpivoted as strings of their typed value; doubles are
-    normalized first so that 0.0 and -0.0 are one value.
+    Numeric columns are unpivoted as doubles (exact for integers below 2^53;
+    0.0 and -0.0 are one value) and string columns as strings, so no value is
+    formatted as text just to be counted. Distinct (column, value) pairs are
+    found with a partial aggregate before the shuffle.
     """
-    exprs = []
-    for c in columns:
-        v = _present_value(df, c)
-        if isinstance(df.schema[c].dataType, FLOAT_TYPES):
-            v = F.when(v == 0, F.lit(0.0)).otherwise(v)
-        exprs.append(v.cast("string").alias(c))
-    wide = df.select(*exprs)
-    long = wide.unpivot([], columns, "column", "value").filter(F.col("value").isNotNull())
-    per_value = long.groupBy("column", "value").agg(F.count("*").alias("_n"))
-    counts = per_value.groupBy("column").agg(F.count("*").alias("distinct"))
+    numeric = [c for c in columns if isinstance(df.schema[c].dataType, NUMERIC_TYPES)]
+    text = [c for c in columns if c not in numeric]
+    parts = []
+    if numeric:
+        wide = df.select(
+            *[F.when(_present_value(df, c) == 0, F.lit(0.0)).otherwise(_present_value(df, c).cast("double")).alias(c)
+              for c in numeric]
+        )
+        parts.append(wide.unpivot([], numeric, "column", "value"))
+    if text:
+        wide = df.select(*[_present_value(df, c).cast("string").alias(c) for c in text])
+        parts.append(wide.unpivot([], text, "column", "value"))
+    counts = None
+    for long in parts:
+        per_value = long.filter(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count("*").alias("_n"))
+        part = per_value.groupBy("column").agg(F.count("*").alias("distinct"))
+        counts = part if counts is None else counts.unionByName(part)
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, _pos int")
     return (
         F.broadcast(names)

@@ -159,15 +159,6 @@ def _stage(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
-def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of fixed rows (category grids, parameter tables)."""
-    return spark.createDataFrame(rows, schema)
-
-
 def normalize_zero(col):
     """Map -0.0 to 0.0 so that equal amounts sort and group as one value."""
     c = F.col(col) if isinstance(col, str) else col

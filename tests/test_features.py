@@ -105,3 +105,10 @@ def test_distributed_quantiles_match_percentile(spark, sf001, monkeypatch):
     distributed = ordering.exact_quantiles(clean, cols, probs)
     for c in cols:
         assert all(abs(a - b) <= 1e-9 * max(1.0, abs(a)) for a, b in zip(direct[c], distributed[c])), c
+
+
+def test_fit_levels_sorted_and_capped(spark):
+    df = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "g string")
+    assert fx.fit_levels(df, ["g"]) == {"g": ["a", "b"]}
+    with pytest.raises(ValueError):
+        fx.fit_levels(df, ["g"], max_levels=1)
