@@ -24,10 +24,16 @@ def test_cleaning_prunes_and_pre_aggregates(spark, sf001):
     plan = _plan(customers.clean_table(spark, sf001))
     assert "partial_min" in plan
     assert "IsNotNull(RowNumber)" in plan
-    assert "Surname" not in plan.split("ReadSchema")[-1] or "isnotnull(Surname" in plan.lower()
+    assert "extracted_at" not in plan.split("ReadSchema")[-1]
     assert "SinglePartition" not in plan
 
 
+def _single_partition_inputs(plan: str) -> list[str]:
+    """The operator feeding each single-partition exchange in a plan."""
+    lines = plan.split("\n")
+    return [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange SinglePartition" in line]
+
+
 def test_no_single_partition_stage_over_rows(spark, sf001):
     for df in (
         customers.dedup_keep_first(spark, sf001),
@@ -35,7 +41,8 @@ def test_no_single_partition_stage_over_rows(spark, sf001):
         evaluation.roc_auc(spark, sf001),
         evaluation.confusion_matrix(spark, sf001),
     ):
-        assert "SinglePartition" not in _plan(df)
+        # Only small aggregated tables (one row per partition or group) may meet in one task.
+        assert all("HashAggregate" in op for op in _single_partition_inputs(_plan(df)))
 
 
 def test_metric_scan_reads_only_needed_columns(spark, sf001):
