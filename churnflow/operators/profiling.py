@@ -118,17 +118,29 @@ def profile(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str], rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+def _sketch_input(df: DataFrame, c: str):
+    """A value the HLL sketch accepts: integers and strings as they are, other numbers
+    by a 64-bit hash of their value (0.0 and -0.0 alike)."""
+    dtype = df.schema[c].dataType
+    v = _present_value(df, c)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType)):
+        return v
+    normalized = F.when(v == 0, F.lit(0.0)).otherwise(v.cast("double"))
+    return F.when(normalized.isNotNull(), F.xxhash64(normalized))
+
+
+def approx_distinct_counts(df: DataFrame, columns: list[str], lg_k: int = 14, exact_below: int = 100) -> DataFrame:
     """Estimated distinct present values per column, in one pass with small memory.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) give the estimates. Columns
-    whose estimate is small (at most twice ``exact_below``) are recounted exactly,
-    which stays cheap because such columns have few values.
+    One mergeable HyperLogLog sketch per column (``hll_sketch_agg``, 2^lg_k
+    buckets, about 0.8% standard error at the default) is built with partial
+    aggregation. Columns whose estimate is small (at most twice ``exact_below``)
+    are recounted exactly, which stays cheap because such columns have few values.
     """
     spark = df.sparkSession
-    aggs = [F.approx_count_distinct(_present_value(df, c), rsd=rsd).alias(c) for c in columns]
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(c) for c in columns]
     row = df.agg(*aggs).first()
-    estimates = {c: float(row[c]) for c in columns}
+    estimates = {c: float(row[c] or 0) for c in columns}
     small = [c for c in columns if estimates[c] <= 2 * exact_below]
     if small:
         for r in distinct_counts(df, small).collect():

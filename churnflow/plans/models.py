@@ -145,7 +145,7 @@ class ChurnWorkflow:
 
     def search(self, max_trials: int = 20, time_budget_s: float = 60.0) -> tuple[DataFrame, PipelineModel, str]:
         """Model search on folds of the (not oversampled) training rows; refit the winner."""
-        key = f"search-{self.tag}-{_digest(max_trials, time_budget_s, SEARCH_SEED, self.seed)}"
+        key = f"search-v2-{self.tag}-{_digest(max_trials, time_budget_s, SEARCH_SEED, self.seed)}"
         trials_path = self.ws.cache_path("tables", f"{key}-trials")
         if not _exists(self.spark, trials_path):
             points = sp.labelled_points(self.rows("train")).withColumn(
@@ -154,7 +154,8 @@ class ChurnWorkflow:
             points = materialize(points.repartition(TRAIN_PARTITIONS, *KEY).sortWithinPartitions(*KEY))
             trials, best = tr.model_search(points, SEARCH_SEED, SEARCH_FOLDS, max_trials, time_budget_s)
             best_trial = max(trials, key=lambda t: (t[3], -t[0]))[0]
-            rows = [(t[0], t[1], t[2], float(t[3]), t[0] == best_trial, json.dumps(best.key())) for t in trials]
+            winner = json.dumps({"kind": best.kind, "params": best.params})
+            rows = [(t[0], t[1], t[2], float(t[3]), t[0] == best_trial, winner) for t in trials]
             df = self.spark.createDataFrame(
                 rows, "trial int, learner string, params map<string,string>, cv_auc double, selected boolean, spec string"
             )
@@ -162,10 +163,8 @@ class ChurnWorkflow:
             df.coalesce(1).write.parquet(tmp)
             _publish(self.spark, tmp, trials_path)
         trials = self.spark.read.parquet(trials_path)
-        spec_json = json.loads(trials.filter("selected").first()["spec"])
-        params = json.loads(spec_json)
-        kind = params.pop("learner")
-        spec = tr.LearnerSpec(kind, {k: _param_value(v) for k, v in params.items()})
+        winner = json.loads(trials.filter("selected").first()["spec"])
+        spec = tr.LearnerSpec(winner["kind"], winner["params"])
         train = sp.labelled_points(self.rows("train"))
         model, path = cached_model(self.ws, f"{key}-winner", lambda: tr.fit(train, spec, FEATURE_COLUMNS, TRAIN_PARTITIONS))
         return trials.drop("spec"), model, path
@@ -262,15 +261,6 @@ class ChurnWorkflow:
         return PipelineModel.load(path), path, list(reg["input_columns"])
 
 
-def _param_value(v: str):
-    for cast in (int, float):
-        try:
-            return cast(v)
-        except ValueError:
-            pass
-    return v
-
-
 def _metrics(scored: DataFrame) -> dict[str, float]:
     pairs = scored.select(F.col(LABEL).alias("label"), "score", F.col("prediction").alias("predicted"))
     pairs = materialize(pairs)

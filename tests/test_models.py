@@ -94,3 +94,14 @@ def test_signature_check(spark, data):
     ).fetchall()[0][0]
     assert len(rows) == reg
     assert all(r[3] for r in rows)
+
+
+def test_winner_spec_round_trip_keeps_types():
+    import json
+
+    from churnflow.operators import training as tr
+
+    spec = tr.LearnerSpec("random_forest", {"numTrees": 50, "maxDepth": 6, "featureSubsetStrategy": "0.5", "seed": 2})
+    back = json.loads(json.dumps({"kind": spec.kind, "params": spec.params}))
+    est = tr.LearnerSpec(back["kind"], back["params"]).estimator()
+    assert est.getFeatureSubsetStrategy() == "0.5" and est.getNumTrees() == 50
