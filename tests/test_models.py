@@ -96,7 +96,7 @@ def test_signature_check(spark, data):
     assert all(r[3] for r in rows)
 
 
-def test_winner_spec_round_trip_keeps_types():
+def test_winner_spec_round_trip_keeps_types(spark):
     import json
 
     from churnflow.operators import training as tr
