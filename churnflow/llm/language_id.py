@@ -98,6 +98,23 @@ def language_profiles(samples: DataFrame, text_col: str = "text", lang_col: str
     return {lang: unit[lang].astype(np.float32) for lang in sorted(unit)}
 
 
+class Identifier:
+    """Compares texts with the profiles of the known languages."""
+
+    def __init__(self, profiles: dict[str, np.ndarray]):
+        self.langs, self.space = list(profiles), LetterSpace()
+        self.matrix = np.stack(list(profiles.values())) if profiles else None
+
+    def identify(self, text: str | None) -> tuple[str, float, float]:
+        """Language, score and cosine of the closest profile."""
+        vector = self.space.vector(text) if self.langs else None
+        if vector is None:
+            return UNKNOWN, 0.0, 0.0
+        cosines = self.matrix @ vector
+        best = int(np.argmax(cosines))
+        return self.langs[best], float(1 / np.exp(10 * (cosines - cosines[best])).sum()), float(cosines[best])
+
+
 def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """Language of every whole text: the profile with the largest cosine.
 
@@ -106,26 +123,34 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
     every text when there are no profiles; ties go to the language first in the
     alphabet. Returns ``doc_id, lang_pred, score``, one row per row.
     """
-    langs = list(profiles)
-    matrix = np.stack(list(profiles.values())) if langs else None
 
     def run(batches):
-        space = LetterSpace()
+        known = Identifier(profiles)
         for ids, texts in rows_of(batches, "doc_id", "text"):
-            found, scores = [], []
-            for text in texts:
-                vector = space.vector(text) if langs else None
-                if vector is None:
-                    found.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                cosines = matrix @ vector
-                best = int(np.argmax(cosines))
-                found.append(langs[best])
-                scores.append(float(1 / np.exp(10 * (cosines - cosines[best])).sum()))
+            found = [known.identify(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                [
+                    pa.array(ids, pa.int64()),
+                    pa.array([f[0] for f in found], pa.string()),
+                    pa.array([f[1] for f in found], pa.float64()),
+                ],
                 ["doc_id", "lang_pred", "score"],
             )
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_cosine: float = 0.0) -> DataFrame:
+    """The rows of ``docs``, all columns kept, that are written in a language of the profiles.
+
+    Rejects texts without a letter, null ones included, and texts that are no closer to
+    any profile than to what all languages share (``least_cosine``).
+    """
+
+    def run(batches):
+        known = Identifier(profiles)
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            yield batch.filter(pa.array([known.identify(t)[2] > least_cosine for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

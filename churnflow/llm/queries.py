@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnflow.llm import (
     chat_examples,
+    decontamination,
     language_id,
     packing,
     repeats,
@@ -91,3 +92,8 @@ def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         secret_scan.span_list(*secret_scan.KINDS).alias("spans"),
         counts[3],
     )
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a passage of the benchmark, with the item it gives away."""
+    return decontamination.find_leaks(read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))

@@ -97,7 +97,7 @@ def train_string_models(samples: DataFrame) -> list[float]:
     return ratios
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 12.0) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 12.0, carry: tuple[str, ...] = ()) -> DataFrame:
     """Secrets in every whole text, by kind.
 
     ``assign``: a value of 12 characters or more given to a name such as ``password``;
@@ -106,12 +106,13 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 12.0
     likelier as a random string than as an ordinary identifier. Null texts have none.
 
     Returns ``doc_id, text`` and one array per kind, with ``start * 2**32 + end`` in
-    characters for each secret, one row per row.
+    characters for each secret, one row per row. ``carry`` names further columns to keep.
     """
     text = F.col("text")
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     ratio = lambda s: F.aggregate(_steps_of(s), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
-    found = id_and_text(docs).select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
+    carry = [*carry, "doc_id"]
+    found = docs.select(*carry, F.coalesce(text, F.lit("")).alias("text"))
     found = found.select(
         "*",
         F.transform(_matches(text, ASSIGNED, 2), lambda v: F.length(v) >= 12).alias("assign"),
@@ -120,7 +121,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 12.0
         F.transform(_matches(text, STRING), lambda s: ratio(s) >= least_ratio).alias("random"),
     )
     patterns = dict(zip(KINDS, (ASSIGNED, ACCESS_KEY, HEX, STRING)))
-    found = found.select("doc_id", "text", *[_spans(text, p, F.col(k)).alias(k) for k, p in patterns.items()])
+    found = found.select(*carry, "text", *[_spans(text, p, F.col(k)).alias(k) for k, p in patterns.items()])
     start, end = lambda x: F.shiftright(x, 32), lambda x: x.bitwiseAND((1 << 32) - 1)
     base = F.concat("assign", "access", "hex")
     apart = lambda x: ~F.exists(base, lambda y: (start(x) < end(y)) & (start(y) < end(x)))
@@ -137,8 +138,8 @@ def span_list(*kinds: str) -> Column:
     return F.array_join(F.transform(F.array_sort(F.concat(*marked)), say), ",")
 
 
-def redacted(secrets: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``doc_id`` and ``text`` with each stretch of secrets replaced by ``mark``."""
+def redacted(mark: str = "[SECRET]") -> Column:
+    """The text of a row of :func:`find_secrets`, each stretch of secrets replaced by ``mark``."""
     start, end = lambda x: F.shiftright(x, 32), lambda x: x.bitwiseAND((1 << 32) - 1)
     piece = lambda a, n: F.substring("text", (a + 1).cast("int"), n.cast("int"))
 
@@ -151,4 +152,4 @@ def redacted(secrets: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     spans = F.array_sort(F.concat(*KINDS))
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     cleaned = F.aggregate(spans, begin, cut, lambda s: F.concat(s["out"], F.substring("text", (s["at"] + 1).cast("int"), F.lit(1 << 30))))
-    return secrets.select("doc_id", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text")).alias("text"))
+    return F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text"))
