@@ -5,51 +5,73 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from churnflow.llm.columns import id_and_text, rows_of
+from churnflow.llm.token_counts import byte_letters
 from churnflow.session import materialize
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+# How byte-level tokenizers cut a text into words, before any pieces are looked up.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SALTS = 256
 
 
-class TextEncoder:
+class TextEncoder(dict):
     """Token ids of whole texts, as little-endian 32-bit bytes.
 
     A byte-level tokenizer never joins what stands before and after a space that a
-    visible character follows, so texts are cut there, and each piece is encoded once.
+    visible character follows, so texts are cut there, and the ids of each word with the
+    space before it are remembered. New words go through ``tiktoken`` with the
+    tokenizer's own vocabulary, which gives the same ids in a fraction of the time; very
+    long ones and the first of a text go through the tokenizer itself.
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
-        self.uneven = re.compile(r" (?=\s|$)")
-        self.cut = re.compile(r" (?=\S)")
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        out = []
-        for text in texts:
-            if not text:
-                out.append(b"")
-                continue
-            parts = (self.cut.split(text) if self.uneven.search(text) else text.split(" "))
-            head, rest = parts[0], parts[1:]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = list({p for p in rest if p not in self.known})
-            for p, e in zip(new, self.tokenizer.encode_batch([" " + p for p in new], add_special_tokens=False)):
-                self.known[p] = np.array(e.ids, "<u4").tobytes()
-            first = np.array(self.tokenizer.encode(head, add_special_tokens=False).ids, "<u4").tobytes() if head else b""
-            out.append(first + b"".join(map(self.known.__getitem__, rest)))
-        return out
+        letters = byte_letters()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False).items()
+        ranks = {bytes(map(letters.__getitem__, w)): n for w, n in vocabulary if letters.keys() >= set(w) and len(w) < 1000}
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {w: n for w, n in ranks.items() if w.decode("utf-8", "replace") not in special}
+        self.fast = Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.marked = re.compile("|".join(map(re.escape, special))) if special else None
+        self.uneven, self.cut = re.compile(r" \s"), re.compile(r" (?=\S)")
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        long = len(word) > 1000
+        self[word] = data = self.slowly(" " + word) if long else array("I", self.fast.encode_ordinary(" " + word)).tobytes()
+        return data
+
+    def slowly(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        if self.marked and self.marked.search(text):
+            return self.slowly(text)
+        uneven = text[-1] == " " or self.uneven.search(text)
+        first, *words = self.cut.split(text) if uneven else text.split(" ")
+        return (self.slowly(first) if first else b"") + b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of a Python worker, kept for its later tasks."""
+    return TextEncoder(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -61,10 +83,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = TextEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_file), array("I", [end_id]).tobytes()
         for ids, texts in rows_of(batches, "doc_id", "text"):
             rows = []
-            for doc_id, data in zip(ids, encoder.encode(texts)):
+            for doc_id, data in zip(ids, map(encoder.encode, texts)):
                 data += end
                 n = len(data) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
