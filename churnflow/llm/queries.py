@@ -47,8 +47,9 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents_for_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from labels outside the held-out quarter."""
     docs = read_source(spark, data_dir, "documents")
-    labels = read_source(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label")).where("label is not null")
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out(F.col("doc_id"))), "doc_id")
+    labels = read_source(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    sample = toxicity.label_sample(labels.where(~held_out(F.col("doc_id"))))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled.select("text", "label")))
     return scores.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")

@@ -64,26 +64,31 @@ def informative_terms(labelled: DataFrame, keep: int = 2048) -> list[int]:
     return sorted(r["term"] for r in best.select("term").collect())
 
 
-def train_toxicity(
-    labelled: DataFrame, keep: int = 2048, factors: int = 4, rounds: int = 100, max_rows: int = 50_000, seed: int = 11
-) -> dict:
+def label_sample(labels: DataFrame, max_rows: int = 50_000, seed: int = 11) -> DataFrame:
+    """About ``max_rows`` rows of ``doc_id`` and ``label`` to learn from, drawn by a hash of the id.
+
+    So few ids fit in every task's memory, so their texts can be picked out without
+    moving the documents.
+    """
+    rows = labels.select("doc_id", F.col("label").cast("int")).where("doc_id is not null and label in (0, 1)")
+    n = rows.count()
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20))
+    return rows.where(drawn < int((1 << 20) * min(1, max_rows / max(1, n))))
+
+
+def train_toxicity(labelled: DataFrame, keep: int = 2048, factors: int = 4, rounds: int = 100, seed: int = 11) -> dict:
     """Fit a factorization machine on ``text`` and ``label`` (0 or 1).
 
     Beside a weight per term it learns a vector per term, whose products raise or lower
     the score of pairs of terms, such as an insult next to the mention of a group.
-    Terms are chosen on all labelled rows; the machine is fitted on about ``max_rows``
-    of them, drawn by a hash of the text. Without rows of both labels the model scores
-    every text by the share of label 1.
+    Without rows of both labels the model scores every text by the share of label 1.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("label").cast("int")).where("label in (0, 1)")
     terms = informative_terms(labelled, keep)
     if not terms:
-        mean = labelled.agg(F.avg("label")).first()[0] or 0.0
-        return {"terms": [], "bias": 20.0 * (2 * mean - 1), "linear": np.empty(0), "factors": np.empty((0, factors))}
-    known, n = set(terms), labelled.count()
-    if n > max_rows:
-        drawn = F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit(seed)), F.lit(1 << 20))
-        labelled = labelled.where(drawn < int((1 << 20) * max_rows / n))
+        mean = min(max(labelled.agg(F.avg("label")).first()[0] or 0.0, 1e-6), 1 - 1e-6)
+        return {"terms": [], "bias": float(np.log(mean / (1 - mean))), "linear": np.empty(0), "factors": np.empty((0, factors))}
+    known = set(terms)
 
     def run(batches):
         hasher = TermHasher()
@@ -96,7 +101,7 @@ def train_toxicity(
     spark = labelled.sparkSession
     vectors = CountVectorizerModel.from_vocabulary(list(map(str, terms)), inputCol="found", outputCol="features", binary=True)
     rows = vectors.transform(labelled.mapInArrow(run, "found array<string>, label double")).select("features", "label")
-    rows = rows.repartition(max(1, min(spark.sparkContext.defaultParallelism, n // 1000))).persist()
+    rows = rows.coalesce(spark.sparkContext.defaultParallelism).persist()
     machine = FMClassifier(factorSize=factors, maxIter=rounds, stepSize=0.1, regParam=1e-4, solver="adamW", seed=seed)
     fitted = machine.fit(rows)
     rows.unpersist()
