@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
-STRING = r"[A-Za-z0-9+/_=-]{16,}"
+STRING = r"[A-Za-z0-9]{16,}"
 ALPHABET = 128
+FALLBACK = 5  # weight, in counts, of a character's overall frequency
 
 
 def _spans(text: Column, pattern: str, keep: Column) -> Column:
@@ -66,7 +68,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     same = lambda made: F.substring(made, F.lit(1), F.length("string"))
     made = F.array(
         F.struct(F.col("string").alias("string"), known.alias("is_random")),
-        F.struct(same(F.base64(F.unhex(digest))).alias("string"), F.lit(True).alias("is_random")),
+        F.struct(same(F.translate(F.base64(F.unhex(digest)), "+/=", "")).alias("string"), F.lit(True).alias("is_random")),
         F.struct(same(digest).alias("string"), F.lit(True).alias("is_random")),
     )
     return strings.select(F.inline(made))
@@ -75,8 +77,8 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
 def train_string_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of each pair of neighbouring characters.
 
-    Both models are first-order Markov chains over ASCII, smoothed by one count per
-    possible next character. ``samples`` holds ``string`` and ``is_random``; null
+    Both models are first-order Markov chains over ASCII; where a character was rarely
+    seen, they fall back on how common the next one is anywhere. ``samples`` holds ``string`` and ``is_random``; null
     strings and those under two characters teach nothing. Only counts per pair, at most
     128 squared, reach the driver.
     """
@@ -86,14 +88,18 @@ def train_string_models(samples: DataFrame) -> list[float]:
         F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")
     )
     seen = {r["pair"]: (r["random"], r["ordinary"]) for r in counts.collect()}
-    totals = [[1e-9 + 65, 1e-9 + 65] for _ in range(ALPHABET)]
+    after, common = Counter(), Counter()
     for pair, both in seen.items():
         for k in (0, 1):
-            totals[pair // ALPHABET][k] += both[k]
-    ratios = []
-    for pair in range(ALPHABET**2):
-        (random, ordinary), (all_random, all_ordinary) = seen.get(pair, (0, 0)), totals[pair // ALPHABET]
-        ratios.append(math.log((random + 1) / all_random) - math.log((ordinary + 1) / all_ordinary))
+            after[k, pair // ALPHABET] += both[k]
+            common[k, pair % ALPHABET] += both[k]
+    total = [sum(both[k] for both in seen.values()) for k in (0, 1)]
+
+    def likelihood(k: int, pair: int) -> float:
+        anywhere = (common[k, pair % ALPHABET] + 0.5) / (total[k] + 0.5 * ALPHABET)
+        return (seen.get(pair, (0, 0))[k] + FALLBACK * anywhere) / (after[k, pair // ALPHABET] + FALLBACK)
+
+    ratios = [math.log(likelihood(0, pair) / likelihood(1, pair)) for pair in range(ALPHABET**2)]
     return ratios
 
 
