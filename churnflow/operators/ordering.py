@@ -143,44 +143,22 @@ def to_long_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _interpolate(values: dict[int, float], n: int, p: float) -> float:
-    h = p * (n - 1)
-    lo = math.floor(h)
-    hi = math.ceil(h)
-    x_lo = values[lo]
-    x_hi = values[hi]
-    return x_lo + (h - lo) * (x_hi - x_lo)
-
-
-# Columns with at most this many distinct values (by sketch) use Spark's exact
-# ``percentile`` aggregate, whose buffer holds one count per distinct value.
-PERCENTILE_DISTINCT_LIMIT = 2_000_000
+    """Between the two nearest values, rounded as Spark's ``percentile`` rounds."""
+    h = (n - 1) * p
+    lo, hi = math.floor(h), math.ceil(h)
+    if values[lo] == values[hi]:
+        return values[lo]
+    return (hi - h) * values[lo] + (h - lo) * values[hi]
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float] | None]:
     """Linearly interpolated quantiles (position 1 + p(n-1)) of each column; NULL and NaN ignored.
 
-    A HyperLogLog pass first sizes each column. Columns with few distinct values
-    use Spark's exact ``percentile`` (partially aggregated; its buffer is one count
-    per distinct value, so it stays small). For the others, distinct values are
-    counted, given running totals by :func:`running_totals`, and only the order
-    statistics that the quantiles need are fetched, so no task ever holds a whole
-    column. Returns ``None`` for a column without values.
+    Distinct values are counted, given running totals by :func:`running_totals`, and
+    only the order statistics that the quantiles need are fetched, so no task ever
+    holds a whole column. The same steps, and so the same rounding, serve every table
+    size. Returns ``None`` for a column without values.
     """
-    present = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
-    sizes = df.agg(*[F.approx_count_distinct(present[c], 0.02).alias(c) for c in columns]).first()
-    small = [c for c in columns if sizes[c] <= PERCENTILE_DISTINCT_LIMIT // 2]
-    large = [c for c in columns if c not in small]
-    result: dict[str, list[float] | None] = {c: None for c in columns}
-    if small:
-        row = df.agg(*[F.percentile(present[c], list(probs)).alias(c) for c in small]).first()
-        for c in small:
-            result[c] = [float(v) for v in row[c]] if row[c] is not None else None
-    if large:
-        result.update(_distributed_quantiles(df, large, probs))
-    return result
-
-
-def _distributed_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float] | None]:
     spark = df.sparkSession
     counted = to_long_values(df, columns).groupBy("column", "value").agg(F.count("*").alias("cnt"))
     ranked = running_totals(counted, ["value"], {"before": "cnt"}, group_by=["column"])

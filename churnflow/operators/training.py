@@ -69,15 +69,20 @@ def with_vector(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn(VECTOR, array_to_vector(F.col(features)))
 
 
-def fit(training: DataFrame, spec: LearnerSpec, input_columns: list[str], partitions: int | None = None) -> PipelineModel:
+def training_partitions(training: DataFrame, rows_per_task: int = 20_000) -> int:
+    """Tasks for a fit: a fixed number of rows each, so more rows get more tasks."""
+    return 1 + training.count() // rows_per_task
+
+
+def fit(training: DataFrame, spec: LearnerSpec, input_columns: list[str]) -> PipelineModel:
     """Fit ``spec`` on rows of (features array, label) and wrap it for named-column scoring.
 
     Rows are hash-partitioned by their features first so that a seeded fit sees
     the same partitioning on every run.
     """
     rows = training.select("features", F.col("label").cast("double").alias("label"))
-    if partitions:
-        rows = rows.repartition(partitions, F.xxhash64("features", "label")).sortWithinPartitions("features", "label")
+    rows = rows.repartition(training_partitions(training), F.xxhash64("features", "label"))
+    rows = rows.sortWithinPartitions("features", "label")
     model = spec.estimator().fit(with_vector(rows))
     assembler = VectorAssembler(inputCols=list(input_columns), outputCol=VECTOR, handleInvalid="keep")
     return PipelineModel(stages=[assembler, model])

@@ -102,6 +102,12 @@ def merge_new_customers(spark: SparkSession, data_dir: str, cut: datetime = DEFA
     return ws.read("clean_customers").select(*CLEAN_COLUMNS)
 
 
+def drop_columns(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("RowNumber", "CustomerId", "Surname")) -> DataFrame:
+    """Clean records, one per customer, without some of their CSV columns."""
+    complete = cleaning.drop_missing(cleaning.canonicalize_categories(landed_records(spark, data_dir)))
+    return cleaning.drop_columns(cleaning.first_per_key(complete).select(*CSV_COLUMNS), list(columns))
+
+
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers and the columns that column roles label numeric, in table order."""
     clean = clean_table(spark, data_dir).persist()

@@ -39,7 +39,6 @@ SEARCH_MODEL = "churn_search_best"
 SEARCH_SEED = 2
 SEARCH_FOLDS = 3
 REGISTRY_COLUMNS = ["model_name", "model_version", "run_id", "stage", "registered_at", "input_columns", "params"]
-TRAIN_PARTITIONS = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -141,7 +140,7 @@ class ChurnWorkflow:
     def fit_fixed(self, name: str) -> tuple[PipelineModel, str]:
         spec = FIXED_MODELS[name]
         key = f"{name}-{self.tag}-{_digest(spec.key(), self.seed, FEATURE_COLUMNS)}"
-        return cached_model(self.ws, key, lambda: tr.fit(self.balanced(), spec, FEATURE_COLUMNS, TRAIN_PARTITIONS))
+        return cached_model(self.ws, key, lambda: tr.fit(self.balanced(), spec, FEATURE_COLUMNS))
 
     def search(self, max_trials: int = 20, time_budget_s: float = 60.0) -> tuple[DataFrame, PipelineModel, str]:
         """Model search on folds of the (not oversampled) training rows; refit the winner."""
@@ -151,7 +150,7 @@ class ChurnWorkflow:
             points = sp.labelled_points(self.rows("train")).withColumn(
                 "fold", F.pmod(F.xxhash64(F.lit(SEARCH_SEED), *[F.col(k) for k in KEY]), F.lit(SEARCH_FOLDS)).cast("int")
             )
-            points = materialize(points.repartition(TRAIN_PARTITIONS, *KEY).sortWithinPartitions(*KEY))
+            points = materialize(points.repartition(tr.training_partitions(points), *KEY).sortWithinPartitions(*KEY))
             trials, best = tr.model_search(points, SEARCH_SEED, SEARCH_FOLDS, max_trials, time_budget_s)
             best_trial = max(trials, key=lambda t: (t[3], -t[0]))[0]
             winner = json.dumps({"kind": best.kind, "params": best.params})
@@ -166,7 +165,7 @@ class ChurnWorkflow:
         winner = json.loads(trials.filter("selected").first()["spec"])
         spec = tr.LearnerSpec(winner["kind"], winner["params"])
         train = sp.labelled_points(self.rows("train"))
-        model, path = cached_model(self.ws, f"{key}-winner", lambda: tr.fit(train, spec, FEATURE_COLUMNS, TRAIN_PARTITIONS))
+        model, path = cached_model(self.ws, f"{key}-winner", lambda: tr.fit(train, spec, FEATURE_COLUMNS))
         return trials.drop("spec"), model, path
 
     def model(self, name: str) -> tuple[PipelineModel, str]:

@@ -8,7 +8,6 @@ under the session's shared workspace root.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import uuid
 
@@ -57,14 +56,24 @@ def _slug(text: str) -> str:
     return re.sub(r"[^A-Za-z0-9]+", "_", text).strip("_")[-60:] or "data"
 
 
-def source_fingerprint(data_dir: str) -> str:
-    """Short fingerprint of a data folder: its path and the size and time of each file."""
-    h = hashlib.sha1(os.path.abspath(data_dir).encode())
-    if os.path.isdir(data_dir):
-        for name in sorted(os.listdir(data_dir)):
-            st = os.stat(os.path.join(data_dir, name))
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-    return h.hexdigest()[:12]
+def source_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Short fingerprint of a data folder: path, size and time of every file below it.
+
+    Files are listed by Spark's own file system, so shared storage counts like a local
+    folder.
+    """
+    path, fs = _located(spark, data_dir)
+    found, files = [], fs.listFiles(path, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("\n".join([str(fs.makeQualified(path)), *sorted(found)]).encode()).hexdigest()[:12]
+
+
+def _located(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class Workspace:
@@ -87,7 +96,7 @@ class Workspace:
         Each run gets its own tables; the model cache is shared by runs over the
         same source files.
         """
-        base = f"{workspace_root(spark)}/{_slug(data_dir)}_{source_fingerprint(data_dir)}"
+        base = f"{workspace_root(spark)}/{_slug(data_dir)}_{source_fingerprint(spark, data_dir)}"
         run_id = run or uuid.uuid4().hex[:12]
         return cls(spark, f"{base}/runs/{run_id}", cache_root=f"{base}/cache")
 
@@ -142,15 +151,12 @@ class Workspace:
             .save(path)
         )
 
-    @staticmethod
-    def _plan_reads(df: DataFrame, path: str) -> bool:
-        files = set()
-        try:
-            files = set(df.inputFiles())
-        except Exception:
-            return False
-        norm = path.replace("file://", "").rstrip("/")
-        return any(f.replace("file://", "").startswith(norm + "/") for f in files)
+    def _plan_reads(self, df: DataFrame, path: str) -> bool:
+        """Whether ``df`` reads files below ``path``, compared as full paths."""
+        where, fs = _located(self.spark, path)
+        plain = lambda name: re.sub(r"^file:/+", "file:/", str(name))
+        below = plain(fs.makeQualified(where)).rstrip("/") + "/"
+        return any(plain(f).startswith(below) for f in df.inputFiles())
 
 
 def _stage(df: DataFrame) -> DataFrame:

@@ -93,18 +93,15 @@ def test_ratio_zero_age(spark):
     assert got == [None, None, -1.5]
 
 
-def test_distributed_quantiles_match_percentile(spark, sf001, monkeypatch):
-    from churnflow.operators import ordering
+def test_quantiles_equal_percentile_to_the_last_bit(spark, sf001):
     from churnflow.plans.customers import clean_table
+    from pyspark.sql import functions as F
 
     clean = clean_table(spark, sf001)
     cols = ["CreditScore", "Age", "EstimatedSalary", "Balance"]
-    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    direct = ordering.exact_quantiles(clean, cols, probs)
-    monkeypatch.setattr(ordering, "PERCENTILE_DISTINCT_LIMIT", 0)
-    distributed = ordering.exact_quantiles(clean, cols, probs)
-    for c in cols:
-        assert all(abs(a - b) <= 1e-9 * max(1.0, abs(a)) for a, b in zip(direct[c], distributed[c])), c
+    probs = [0.0, 0.1, 0.25, 1 / 3, 0.5, 0.75, 0.9, 1.0]
+    direct = clean.agg(*[F.percentile(c, probs).alias(c) for c in cols]).first().asDict()
+    assert exact_quantiles(clean, cols, probs) == direct
 
 
 def test_fit_levels_sorted_and_capped(spark):
