@@ -89,7 +89,7 @@ def merge_new_customers(spark: SparkSession, data_dir: str, cut: datetime = DEFA
     """Update the stored clean table with records landed at or after ``cut``.
 
     The table is first built from records landed before ``cut``; the later batch is
-    cleaned the same way and merged in twice (the second merge inserts nothing).
+    cleaned the same way and merged in.
     """
     ws = Workspace.for_sources(spark, data_dir)
     landed = landed_records(spark, data_dir)
@@ -98,7 +98,6 @@ def merge_new_customers(spark: SparkSession, data_dir: str, cut: datetime = DEFA
     ws.replace("clean_customers", before)
     batch = cleaning.clean_records(landed.filter(F.col("landed_at") >= cut_lit), keep_order=False)
     merge_clean_batch(ws, "clean_customers", batch)
-    merge_clean_batch(ws, "clean_customers", batch)
     return ws.read("clean_customers").select(*CLEAN_COLUMNS)
 
 

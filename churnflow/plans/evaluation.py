@@ -27,6 +27,15 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.dropDuplicates(VERSION)
 
 
+def current_registry(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
+    """The source registry with the versions that this workspace has added or changed."""
+    registry = model_registry(spark, data_dir)
+    if not ws.has_table("model_registry"):
+        return registry
+    own = ws.read("model_registry")
+    return registry.join(own, VERSION, "left_anti").unionByName(own)
+
+
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Scored rows with a score and prediction, one per (version, customer):
     the latest ``scored_at``, ties to the larger score."""
@@ -129,11 +138,13 @@ def compare_models(spark: SparkSession, data_dir: str, ws: Workspace | None = No
 
 
 def append_runs(ws: Workspace, per_version: DataFrame, metric_columns: list[str], when: datetime | None = None) -> None:
-    """Append one runs-table row per (version, metric) with the evaluation time."""
+    """Append one runs-table row per (version, metric) with the evaluation time and the
+    version's ``params``, if ``per_version`` has them."""
     at = when or datetime.now(timezone.utc)
     long = per_version.select(
         *VERSION,
         F.lit(at).cast("timestamp").alias("evaluated_at"),
+        (F.col("params") if "params" in per_version.columns else F.lit(None)).cast("map<string,string>").alias("params"),
         F.inline(
             F.array(
                 *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metric_columns]

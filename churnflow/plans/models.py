@@ -4,8 +4,8 @@ Training rows are the 'train' split of the feature table, oversampled with
 SMOTE; validation rows pick and evaluate models; test rows are scored. Steps
 whose output is fixed by the source data (splits, the balanced training set,
 fitted models) are cached under the workspace's cache folder, keyed by what
-they were built from, so later jobs over the same sources reuse them. Each
-cache entry is written to a temporary folder and renamed into place when
+they were built from. Jobs that score reuse them; jobs whose purpose is to split or to
+train do that anew on every run. Each cache entry is written to a temporary folder and renamed into place when
 complete, so a failed run never leaves a partial entry behind.
 """
 
@@ -17,6 +17,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from churnflow.functions import predict as pred
 from churnflow.operators import metrics as mx
 from churnflow.operators import training as tr
 from churnflow.plans import sampling as sp
-from churnflow.plans.evaluation import append_runs, model_registry
+from churnflow.plans.evaluation import append_runs, current_registry, model_registry
 from churnflow.plans.features import build_features
 from churnflow.schema import FEATURE_COLUMNS, KEY, LABEL, TEST_TABLE_COLUMNS
 from churnflow.session import materialize
@@ -72,13 +73,16 @@ def cached_table(ws: Workspace, name: str, build) -> DataFrame:
 
 
 def cached_model(ws: Workspace, name: str, build) -> tuple[PipelineModel, str]:
-    """Load cached pipeline ``name`` (and its path), fitting and publishing it if missing."""
+    """Load cached pipeline ``name`` (and its path); if missing, fit it, publish it and
+    return it as fitted."""
     final = ws.cache_path("models", name)
-    if not _exists(ws.spark, final):
-        tmp = ws.cache_path("tmp", f"{name}-{uuid.uuid4().hex[:8]}")
-        build().write().overwrite().save(tmp)
-        _publish(ws.spark, tmp, final)
-    return PipelineModel.load(final), final
+    if _exists(ws.spark, final):
+        return PipelineModel.load(final), final
+    tmp = ws.cache_path("tmp", f"{name}-{uuid.uuid4().hex[:8]}")
+    model = build()
+    model.write().overwrite().save(tmp)
+    _publish(ws.spark, tmp, final)
+    return model, final
 
 
 def _digest(*parts) -> str:
@@ -96,12 +100,17 @@ class ChurnWorkflow:
         seed: int = sp.DEFAULT_SEED,
         clean: DataFrame | None = None,
         tag: str = "landed",
+        reuse: bool = True,
     ):
         """``clean`` overrides the clean customers (with record order) the features are
-        built from; ``tag`` then names that input in cache keys."""
+        built from; ``tag`` then names that input in cache keys. Without ``reuse``, splits
+        and models saved by earlier runs are left aside."""
         self.spark = spark
         self.data_dir = data_dir
         self.ws = ws or Workspace.for_sources(spark, data_dir)
+        if not reuse:
+            self.ws = Workspace(spark, self.ws.root, f"{self.ws.root}/cache/{uuid.uuid4().hex[:12]}")
+        self.test_rows: DataFrame | None = None
         self.seed = seed
         self.clean = clean
         self.tag = tag
@@ -118,11 +127,11 @@ class ChurnWorkflow:
 
     def test_table(self) -> DataFrame:
         """The stored test table: feature columns and identifiers, no label."""
-        if not self.ws.has_table("test_table"):
+        if self.test_rows is None:
             s = self.splits()
-            self.ws.replace("test_table", s.filter(F.col("split") == "test").select(*TEST_TABLE_COLUMNS))
+            self.test_rows = self.ws.replace("test_table", s.filter(F.col("split") == "test").select(*TEST_TABLE_COLUMNS))
             self.ws.replace("model_rows", s.filter(F.col("split") != "test"))
-        return self.ws.read("test_table")
+        return self.test_rows
 
     def rows(self, split: str) -> DataFrame:
         return self.splits().filter(F.col("split") == split)
@@ -180,10 +189,7 @@ class ChurnWorkflow:
     # Registry -------------------------------------------------------------
     def registry(self) -> DataFrame:
         """Registered models: the source registry plus versions registered in this workspace."""
-        reg = model_registry(self.spark, self.data_dir).select(*REGISTRY_COLUMNS)
-        if self.ws.has_table("model_registry"):
-            reg = reg.unionByName(self.ws.read("model_registry").select(*REGISTRY_COLUMNS))
-        return reg
+        return current_registry(self.spark, self.data_dir, self.ws).select(*REGISTRY_COLUMNS)
 
     def register(self, name: str, model: PipelineModel, params: dict[str, str], metrics: dict[str, float]) -> int:
         """Save ``model`` as the next version of ``name`` with its signature; log and register it."""
@@ -191,8 +197,9 @@ class ChurnWorkflow:
         version = int(row[0] or 0) + 1
         path = self.ws.model_path(name, version)
         model.write().overwrite().save(path)
+        types = dict(self.splits().dtypes)
         signature = {
-            "inputs": [{"name": c, "type": "double"} for c in FEATURE_COLUMNS],
+            "inputs": [{"name": c, "type": types[c]} for c in FEATURE_COLUMNS],
             "outputs": [{"name": "predictions", "type": "long"}],
         }
         self.spark.createDataFrame([(json.dumps(signature),)], "signature string").coalesce(1).write.mode(
@@ -209,8 +216,8 @@ class ChurnWorkflow:
             ),
         )
         per_version = self.spark.createDataFrame(
-            [(name, version, *[float(metrics[m]) for m in sorted(metrics)])],
-            "model_name string, model_version int, " + ", ".join(f"{m} double" for m in sorted(metrics)),
+            [(name, version, params, *[float(metrics[m]) for m in sorted(metrics)])],
+            "model_name string, model_version int, params map<string,string>, " + ", ".join(f"{m} double" for m in sorted(metrics)),
         )
         append_runs(self.ws, per_version, sorted(metrics), now)
         return version
@@ -228,11 +235,16 @@ class ChurnWorkflow:
         return sorted(out)
 
     def registered_here(self) -> dict[str, int]:
-        """Latest version of each model registered in this workspace."""
+        """Latest version of each model registered and saved in this workspace."""
         if not self.ws.has_table("model_registry"):
             return {}
-        reg = self.ws.read("model_registry").groupBy("model_name").agg(F.max("model_version")).collect()
-        return {r[0]: int(r[1]) for r in reg}
+        done: dict[str, int] = {}
+        for name in [*FIXED_MODELS, SEARCH_MODEL]:
+            if saved := self.saved_versions(name):
+                known = self.registry().filter((F.col("model_name") == name) & F.col("model_version").isin(saved))
+                if (latest := known.agg(F.max("model_version")).first()[0]) is not None:
+                    done[name] = int(latest)
+        return done
 
     def ensure_registered(self, names: list[str] | None = None) -> dict[str, int]:
         """Train, evaluate and register the named models (default: all four) unless this
@@ -296,7 +308,7 @@ def _search_params(wf: ChurnWorkflow) -> dict[str, str]:
 
 # Jobs -----------------------------------------------------------------------
 def _validation_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    wf = ChurnWorkflow(spark, data_dir)
+    wf = ChurnWorkflow(spark, data_dir, reuse=False)
     model, _ = wf.model(name)
     model.write().overwrite().save(wf.ws.model_path(name, "latest"))
     return wf.validation_scores(model).select(*KEY, "score", "prediction")
@@ -319,7 +331,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_search(spark: SparkSession, data_dir: str, max_trials: int = 20, time_budget_s: float = 60.0) -> DataFrame:
     """Search learners and settings by cross-validated ROC AUC; the trials with the winner marked."""
-    wf = ChurnWorkflow(spark, data_dir)
+    wf = ChurnWorkflow(spark, data_dir, reuse=False)
     trials, model, _ = wf.search(max_trials, time_budget_s)
     model.write().overwrite().save(wf.ws.model_path(SEARCH_MODEL, "latest"))
     return trials.select("trial", "learner", "params", "cv_auc", "selected")
@@ -327,7 +339,7 @@ def model_search(spark: SparkSession, data_dir: str, max_trials: int = 20, time_
 
 def train_and_register_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three fixed learners and the search winner, evaluate, log and register them."""
-    return train_and_register(ChurnWorkflow(spark, data_dir))
+    return train_and_register(ChurnWorkflow(spark, data_dir, reuse=False))
 
 
 def predict_probability(spark: SparkSession, data_dir: str, name: str = "churn_forest_small") -> DataFrame:
@@ -349,7 +361,8 @@ def transform_with(model: PipelineModel, table: DataFrame, input_columns: list[s
     missing = [c for c in input_columns if c not in table.columns]
     if missing:
         raise ValueError(f"table lacks model input columns {missing}")
-    scored = tr.score(model, table, table.columns)
+    assembler = VectorAssembler(inputCols=list(input_columns), outputCol=tr.VECTOR, handleInvalid="keep")
+    scored = tr.score(PipelineModel([assembler, *model.stages[1:]]), table, table.columns)
     return scored.select(*table.columns, F.col("prediction").alias("predictions"))
 
 
@@ -388,23 +401,24 @@ def predictions_table(spark: SparkSession, data_dir: str, name: str = SEARCH_MOD
     return wf.ws.replace("predictions", transform_with(model, wf.test_table(), cols))
 
 
+def score_differences(model: PipelineModel, other: PipelineModel, rows: DataFrame) -> tuple[int, int, float]:
+    """Rows scored by both models, rows they label differently, and their largest score difference."""
+    a = tr.score(model, rows, KEY).withColumnsRenamed({"score": "a", "prediction": "pa"})
+    b = tr.score(other, rows, KEY).withColumnsRenamed({"score": "b", "prediction": "pb"})
+    r = a.join(b, KEY).agg(
+        F.count("*"), F.count_if(F.col("pa") != F.col("pb")), F.max(F.abs(F.col("a") - F.col("b")))
+    ).first()
+    return int(r[0]), int(r[1]), float(r[2] or 0.0)
+
+
 def reload_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score validation rows with each in-memory model and its saved copy; count disagreements."""
-    wf = ChurnWorkflow(spark, data_dir)
+    """Score validation rows with each model as it was just fitted and with its saved copy;
+    count disagreements."""
+    wf = ChurnWorkflow(spark, data_dir, reuse=False)
     rows = []
     for name in [*FIXED_MODELS, SEARCH_MODEL]:
-        model, _ = wf.model(name)
-        path = wf.ws.model_path(name, "parity")
-        model.write().overwrite().save(path)
-        loaded = PipelineModel.load(path)
-        a = tr.score(model, wf.rows("validation"), KEY).withColumnsRenamed({"score": "a", "prediction": "pa"})
-        b = tr.score(loaded, wf.rows("validation"), KEY).withColumnsRenamed({"score": "b", "prediction": "pb"})
-        r = a.join(b, KEY).agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.col("pa") != F.col("pb")).alias("mismatch"),
-            F.max(F.abs(F.col("a") - F.col("b"))).alias("diff"),
-        ).first()
-        rows.append((name, int(r["rows"]), int(r["mismatch"]), float(r["diff"] or 0.0)))
+        fitted, path = wf.model(name)
+        rows.append((name, *score_differences(fitted, PipelineModel.load(path), wf.rows("validation"))))
     return spark.createDataFrame(rows, "model_name string, rows bigint, label_mismatches bigint, max_score_diff double")
 
 

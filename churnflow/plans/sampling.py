@@ -54,7 +54,7 @@ def split_and_store_test(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     rows without their label."""
     from churnflow.plans.models import ChurnWorkflow
 
-    wf = ChurnWorkflow(spark, data_dir, seed=seed)
+    wf = ChurnWorkflow(spark, data_dir, seed=seed, reuse=False)
     return split_feature_table(spark, data_dir, wf.ws, seed, wf.splits()).select(*KEY, "split")
 
 

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.session import workspace_root
+from churnflow.session import WORKSPACE_CONF, workspace_root
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -76,6 +76,12 @@ def _located(spark: SparkSession, path: str):
     return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system Spark finds it."""
+    where, fs = _located(spark, path)
+    return bool(fs.exists(where))
+
+
 class Workspace:
     """Folder of stored tables and saved models.
 
@@ -91,12 +97,15 @@ class Workspace:
 
     @classmethod
     def for_sources(cls, spark: SparkSession, data_dir: str, run: str | None = None) -> "Workspace":
-        """A fresh run folder for jobs over the tables in ``data_dir``.
+        """Where jobs over the tables in ``data_dir`` keep theirs.
 
-        Each run gets its own tables; the model cache is shared by runs over the
-        same source files.
+        With the setting ``churnflow.workspace``, that folder: its tables last from job to
+        job. Otherwise, or with a ``run`` name, a run folder of its own. The model cache
+        is shared by runs over the same source files.
         """
         base = f"{workspace_root(spark)}/{_slug(data_dir)}_{source_fingerprint(spark, data_dir)}"
+        if run is None and spark.conf.get(WORKSPACE_CONF, None):
+            return cls(spark, workspace_root(spark), cache_root=f"{base}/cache")
         run_id = run or uuid.uuid4().hex[:12]
         return cls(spark, f"{base}/runs/{run_id}", cache_root=f"{base}/cache")
 
@@ -110,10 +119,7 @@ class Workspace:
         return "/".join([self.cache_root, *parts])
 
     def exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        return path_exists(self.spark, path)
 
     def has_table(self, name: str) -> bool:
         return self.exists(self.table_path(name))
@@ -124,14 +130,26 @@ class Workspace:
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Overwrite table ``name`` with ``df`` and return the stored rows.
 
-        Refuses when the plan of ``df`` reads the table it would replace.
+        Refuses when the plan of ``df`` reads the table it would replace. The new rows are
+        written in full before they take the table's place, so a failed write leaves the
+        old table as it was; what was replaced stays in the ``replaced`` folder.
         """
         path = self.table_path(name)
         if self._plan_reads(df, path):
             raise ValueError(f"refusing to overwrite {path}: the same plan reads it")
-        overwrite_table(df, path, partition_by=partition_by)
+        version = f"{name}-{uuid.uuid4().hex[:12]}"
+        overwrite_table(df, f"{self.root}/new/{version}", partition_by=partition_by)
+        if self.exists(path):
+            self._move(path, f"{self.root}/replaced/{version}")
+        self._move(f"{self.root}/new/{version}", path)
         return self.read(name)
 
+    def _move(self, source: str, target: str) -> None:
+        there, fs = _located(self.spark, target)
+        fs.mkdirs(there.getParent())
+        if not fs.rename(_located(self.spark, source)[0], there):
+            raise OSError(f"could not move {source} to {target}")
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append").format("parquet")
         if partition_by:

@@ -79,6 +79,20 @@ def test_reload_parity(spark, data):
         assert rows > 0 and mismatches == 0 and diff <= 1e-12, name
 
 
+def test_parity_sees_an_altered_model(spark):
+    from churnflow.operators import training as tr
+
+    rows = spark.range(200).selectExpr(
+        "id AS RowNumber", "id AS CustomerId", "array(cast(id AS double)) AS features", "cast(id AS double) AS x", "int(id % 7 < 3) AS label"
+    )
+    fitted, altered = (
+        tr.fit(rows, tr.LearnerSpec("random_forest", {"numTrees": 3, "maxDepth": d, "seed": 1}), ["x"]) for d in (5, 1)
+    )
+    assert models.score_differences(fitted, fitted, rows) == (200, 0, 0.0)
+    _, mismatches, difference = models.score_differences(fitted, altered, rows)
+    assert mismatches > 0 and difference > 0.01
+
+
 def test_register_versions(spark, data):
     out = {r[0]: r for r in rows_of(models.train_and_register_models(spark, data))}
     reg = duck(data).execute("SELECT model_name, max(model_version) FROM model_registry GROUP BY 1").fetchall()

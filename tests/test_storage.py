@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from churnflow.plans import customers, report
+from churnflow.plans import customers, landing, report
 from churnflow.sources.tables import Workspace, source_fingerprint
 
 
@@ -38,3 +38,27 @@ def test_dropped_identifiers_leave_every_customer(spark, sf001):
     left = customers.drop_columns(spark, sf001)
     assert left.columns[0] == "CreditScore" and len(left.columns) == 11
     assert left.count() == customers.clean_customers(spark, sf001).count()
+
+
+def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
+    ws = Workspace(spark, str(tmp_path))
+    ws.replace("t", spark.range(10))
+    with pytest.raises(Exception, match="no more rows"):
+        ws.replace("t", spark.range(100).selectExpr("if(id < 50, id, raise_error('no more rows')) AS id"))
+    assert ws.read("t").count() == 10
+
+
+def test_a_set_workspace_lasts(spark, sf0001, tmp_path):
+    spark.conf.set("churnflow.workspace", str(tmp_path))
+    try:
+        assert landing.land_new_files(spark, sf0001).count() > 0
+        assert landing.land_new_files(spark, sf0001).count() == 0
+    finally:
+        spark.conf.unset("churnflow.workspace")
+
+
+def test_merging_a_batch_again_adds_nothing(spark, sf0001, tmp_path):
+    ws, clean = Workspace(spark, str(tmp_path)), customers.clean_table(spark, sf0001)
+    for _ in range(2):
+        customers.merge_clean_batch(ws, "t", clean)
+        assert ws.read("t").count() == clean.count()
