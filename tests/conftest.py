@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-SOURCE_TABLES = ["churn_raw", "inbox_lines", "file_manifest", "landing_log", "model_registry", "model_scores"]
+SOURCE_TABLES = [
+    "churn_raw", "inbox_lines", "file_manifest", "landing_log", "model_registry", "model_scores", "holdout_scores"
+]
 
 
 @pytest.fixture(scope="session")
