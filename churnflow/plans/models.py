@@ -151,8 +151,9 @@ class ChurnWorkflow:
         key = f"{name}-{self.tag}-{_digest(spec.key(), self.seed, FEATURE_COLUMNS)}"
         return cached_model(self.ws, key, lambda: tr.fit(self.balanced(), spec, FEATURE_COLUMNS))
 
-    def search(self, max_trials: int = 20, time_budget_s: float = 60.0) -> tuple[DataFrame, PipelineModel, str]:
-        """Model search on folds of the (not oversampled) training rows; refit the winner."""
+    def trials(self, max_trials: int = 20, time_budget_s: float = 60.0) -> tuple[DataFrame, tr.LearnerSpec, str]:
+        """Model search on folds of the (not oversampled) training rows (cached): its trials,
+        the winning learner and the search's cache key."""
         key = f"search-v2-{self.tag}-{_digest(max_trials, time_budget_s, SEARCH_SEED, self.seed)}"
         trials_path = self.ws.cache_path("tables", f"{key}-trials")
         if not _exists(self.spark, trials_path):
@@ -172,10 +173,14 @@ class ChurnWorkflow:
             _publish(self.spark, tmp, trials_path)
         trials = self.spark.read.parquet(trials_path)
         winner = json.loads(trials.filter("selected").first()["spec"])
-        spec = tr.LearnerSpec(winner["kind"], winner["params"])
+        return trials.drop("spec"), tr.LearnerSpec(winner["kind"], winner["params"]), key
+
+    def search(self, max_trials: int = 20, time_budget_s: float = 60.0) -> tuple[DataFrame, PipelineModel, str]:
+        """The trials of model search, and the winner fitted on all training rows."""
+        trials, spec, key = self.trials(max_trials, time_budget_s)
         train = sp.labelled_points(self.rows("train"))
         model, path = cached_model(self.ws, f"{key}-winner", lambda: tr.fit(train, spec, FEATURE_COLUMNS))
-        return trials.drop("spec"), model, path
+        return trials, model, path
 
     def model(self, name: str) -> tuple[PipelineModel, str]:
         if name == SEARCH_MODEL:
@@ -413,11 +418,14 @@ def score_differences(model: PipelineModel, other: PipelineModel, rows: DataFram
 
 def reload_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score validation rows with each model as it was just fitted and with its saved copy;
-    count disagreements."""
-    wf = ChurnWorkflow(spark, data_dir, reuse=False)
+    count disagreements. Every model is fitted anew."""
+    wf = ChurnWorkflow(spark, data_dir)
+    fits = {name: (wf.balanced(), spec) for name, spec in FIXED_MODELS.items()}
+    fits[SEARCH_MODEL] = (sp.labelled_points(wf.rows("train")), wf.trials()[1])
     rows = []
-    for name in [*FIXED_MODELS, SEARCH_MODEL]:
-        fitted, path = wf.model(name)
+    for name, (training, spec) in fits.items():
+        fitted, path = tr.fit(training, spec, FEATURE_COLUMNS), wf.ws.model_path(name, "parity")
+        fitted.write().overwrite().save(path)
         rows.append((name, *score_differences(fitted, PipelineModel.load(path), wf.rows("validation"))))
     return spark.createDataFrame(rows, "model_name string, rows bigint, label_mismatches bigint, max_score_diff double")
 
