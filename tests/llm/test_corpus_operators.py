@@ -219,6 +219,16 @@ def test_leaks_and_paraphrases_are_found(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [3, 1])
+def test_leaks_held_by_many_documents_are_found(spark, every):
+    other = lambda k, n: " ".join(random.Random(k).choices([f"w{i}" for i in range(400)], k=n))
+    items = [prose(300, 30), other(301, 40), other(302, 25)]
+    texts = [f"{other(k, 50 + k)} {items[0] if k % every == 0 else ''} {other(90 + k, 60)}" for k in range(60)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(k, 0) for k in range(0, 60, every)}
+
+
 def test_piece_counts_match_greedy_search(spark, texts):
     path = queries.tokenizer_path("word_bpe_49k.json")
     with open(path) as f:
