@@ -229,6 +229,24 @@ def test_leaks_held_by_many_documents_are_found(spark, every):
     assert found == {(k, 0) for k in range(0, 60, every)}
 
 
+def test_leaks_of_every_length_are_found_at_every_offset(spark):
+    rng = random.Random(6)
+    words = [a + b for a in WORDS for b in WORDS]
+    some = lambda n: rng.choices(words, k=n)
+    items = [some(n) for n in (15, 17, 23, 30, 33, 41, 47, 59, 64, 65, 100, 150, 300, 600)]
+    texts, planted = [], set()
+    for i, item in enumerate(items):
+        for offset in range(0, 64, 3):
+            changed = list(item)
+            for k in rng.sample(range(len(item)), len(item) // 5 if offset % 2 else 0):
+                changed[k] = rng.choice(words)
+            planted.add((len(texts), i))
+            texts.append(" ".join([*some(offset), *changed, *some(70)]))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == planted
+
+
 def test_piece_counts_match_greedy_search(spark, texts):
     path = queries.tokenizer_path("word_bpe_49k.json")
     with open(path) as f:
