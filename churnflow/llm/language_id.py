@@ -13,6 +13,7 @@ DIMENSIONS = 1024
 LETTERS = 64  # codes: 0 between words, 1-26 a-z, the rest for all other letters
 UNKNOWN = "und"
 SLICE = 1 << 20
+FULL_LENGTH = 100  # characters from which a text must reach a language's whole least cosine
 
 
 class LetterSpace:
@@ -140,17 +141,44 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
     return id_and_text(docs).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_cosine: float = 0.0) -> DataFrame:
+def least_cosines(samples: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
+    """The cosine from which a text counts as written in a language, for each profile.
+
+    It is a fifth of what 95 in 100 of all texts labelled with the language reach: texts
+    that mix languages or repeat a few words still get over it, random letters stay near
+    0, and a few wrong labels do not lower it.
+    """
+    labelled = samples.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+
+    def run(batches):
+        known = Identifier(profiles)
+        for texts, langs in rows_of(batches, "text", "lang"):
+            found = [(lang, cosine) for text, lang in zip(texts, langs) for best, _, cosine in [known.identify(text)] if best == lang]
+            columns = list(zip(*found)) or [(), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64())], ["lang", "cosine"])
+
+    scored = labelled.where("lang is not null").mapInArrow(run, "lang string, cosine double").groupBy("lang")
+    reached = {r["lang"]: r["low"] for r in scored.agg(F.percentile_approx("cosine", 0.05).alias("low")).collect()}
+    return {lang: reached.get(lang, 0.0) / 5 for lang in profiles}
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least: dict[str, float]) -> DataFrame:
     """The rows of ``docs``, all columns kept, that are written in a language of the profiles.
 
-    Rejects texts without a letter, null ones included, and texts that are no closer to
-    any profile than to what all languages share (``least_cosine``).
+    Rejects texts without a letter, null ones included, and texts whose cosine with the
+    closest profile is under that language's in ``least`` (see :func:`least_cosines`).
+    Texts of a few words share few letter runs with any profile and need less, by the
+    square root of their length.
     """
 
     def run(batches):
         known = Identifier(profiles)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            yield batch.filter(pa.array([known.identify(t)[2] > least_cosine for t in texts], pa.bool_()))
+            kept = []
+            for text in texts:
+                lang, _, cosine = known.identify(text)
+                kept.append(lang in least and cosine >= least[lang] * min(1, len(text) / FULL_LENGTH) ** 0.5)
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

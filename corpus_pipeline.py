@@ -20,7 +20,8 @@ from churnflow.sources.tables import read_source
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages the corpus is labelled with."""
-    return language_id.in_known_language(docs, language_id.language_profiles(docs))
+    profiles = language_id.language_profiles(docs)
+    return language_id.in_known_language(docs, profiles, language_id.least_cosines(docs, profiles))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

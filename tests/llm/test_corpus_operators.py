@@ -199,6 +199,23 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001):
     assert means[1] > 0.4 and means[0] < 0.1
 
 
+def test_only_known_languages_are_kept(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    letters = random.Random(2).choices("abcdefghijklmnopqrstuvwxyz    ", k=2000)
+    foreign = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "".join(letters),  # made up for this test
+        "12 34",
+        None,
+    ]
+    others = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], docs.schema)
+    profiles = language_id.language_profiles(docs)
+    kept = language_id.in_known_language(docs.union(others), profiles, language_id.least_cosines(docs.union(others), profiles))
+    with_letters = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in with_letters.collect()}
+
+
 def test_models_without_anything_to_learn_from(spark):
     docs = documents(spark, [None, "", "12 34", "word"])
     assert {r["lang_pred"] for r in language_id.identify_language(docs, language_id.language_profiles(docs)).collect()} == {"und"}
