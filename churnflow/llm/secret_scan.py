@@ -14,7 +14,11 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
-STRING = r"[A-Za-z0-9]{16,}"
+# Keys in base 64 hold + and /, or - and _ where they go into addresses, and may end in =.
+STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{14,}+={0,2}"
+SHORTEST = 16  # characters of a string, the = included
+# Parts of a string, judged on their own: a key may follow a long path or an ordinary name.
+PARTS = (r"[A-Za-z0-9_-]{16,}", r"[A-Za-z0-9]{16,}")
 ALPHABET = 128
 FALLBACK = 5  # weight, in counts, of a character's overall frequency
 
@@ -59,16 +63,21 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     """Long strings of all documents, as ``string`` and ``is_random``.
 
     What the fixed patterns know as a secret is a sample of random strings, and so are
-    digests of the other strings, written in base 64 and in hexadecimal and cut to the
-    string's length. The other strings themselves are ordinary identifiers and words.
+    digests of the other strings, written in both kinds of base 64 and in hexadecimal and
+    cut to the string's length. The other strings themselves are ordinary identifiers,
+    paths and words; those that only contain a known secret are neither.
     """
     strings = id_and_text(docs).select(F.explode(_matches(F.col("text"), STRING)).alias("string"))
-    known = F.col("string").rlike(f"{HEX}|{ACCESS_KEY}")
+    strings = strings.where(F.length("string") >= SHORTEST)
+    whole, part = (F.col("string").rlike(p) for p in (f"^({HEX}|{ACCESS_KEY})$", f"{HEX}|{ACCESS_KEY}"))
+    known = F.when(whole, True).when(~part, False)
     digest = F.sha2(F.col("string").cast("binary"), 256)
+    base64 = F.translate(F.base64(F.unhex(digest)), "=", "")
     same = lambda made: F.substring(made, F.lit(1), F.length("string"))
     made = F.array(
         F.struct(F.col("string").alias("string"), known.alias("is_random")),
-        F.struct(same(F.translate(F.base64(F.unhex(digest)), "+/=", "")).alias("string"), F.lit(True).alias("is_random")),
+        F.struct(same(base64).alias("string"), F.lit(True).alias("is_random")),
+        F.struct(same(F.translate(base64, "+/", "-_")).alias("string"), F.lit(True).alias("is_random")),
         F.struct(same(digest).alias("string"), F.lit(True).alias("is_random")),
     )
     return strings.select(F.inline(made))
@@ -108,8 +117,9 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 12.0
 
     ``assign``: a value of 12 characters or more given to a name such as ``password``;
     ``access``: an access key id; ``hex``: 16 or more hexadecimal digits; ``random``:
-    any other string of 16 characters or more that is ``e ** least_ratio`` times
-    likelier as a random string than as an ordinary identifier. Null texts have none.
+    any other string of 16 characters or more, or such a part of one, that is
+    ``e ** least_ratio`` times likelier as a random string than as an ordinary
+    identifier. Null texts have none.
 
     Returns ``doc_id, text`` and one array per kind, with ``start * 2**32 + end`` in
     characters for each secret, one row per row. ``carry`` names further columns to keep.
@@ -117,21 +127,28 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 12.0
     text = F.col("text")
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     ratio = lambda s: F.aggregate(_steps_of(s), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+    is_random = lambda s: (F.length(s) >= SHORTEST) & (ratio(s) >= least_ratio)
     carry = [*carry, "doc_id"]
+    strings = {"random": STRING} | {f"_part{n}": p for n, p in enumerate(PARTS)}
     found = docs.select(*carry, F.coalesce(text, F.lit("")).alias("text"))
     found = found.select(
         "*",
         F.transform(_matches(text, ASSIGNED, 2), lambda v: F.length(v) >= 12).alias("assign"),
         F.transform(_matches(text, ACCESS_KEY), lambda v: F.lit(True)).alias("access"),
         F.transform(_matches(text, HEX), lambda v: F.lit(True)).alias("hex"),
-        F.transform(_matches(text, STRING), lambda s: ratio(s) >= least_ratio).alias("random"),
+        F.transform(_matches(text, STRING), is_random).alias("random"),
     )
-    patterns = dict(zip(KINDS, (ASSIGNED, ACCESS_KEY, HEX, STRING)))
+    none = F.array().cast("array<boolean>")
+    parts = {k: F.transform(_matches(text, p), is_random) for k, p in strings.items() if k != "random"}
+    found = found.select("*", *[F.when(F.size("random") > 0, x).otherwise(none).alias(k) for k, x in parts.items()])
+    patterns = dict(zip(KINDS, (ASSIGNED, ACCESS_KEY, HEX))) | strings
     found = found.select(*carry, "text", *[_spans(text, p, F.col(k)).alias(k) for k, p in patterns.items()])
     start, end = lambda x: F.shiftright(x, 32), lambda x: x.bitwiseAND((1 << 32) - 1)
-    base = F.concat("assign", "access", "hex")
-    apart = lambda x: ~F.exists(base, lambda y: (start(x) < end(y)) & (start(y) < end(x)))
-    return found.withColumn("random", F.filter("random", apart))
+    apart = lambda *kinds: lambda x: ~F.exists(F.concat(*kinds), lambda y: (start(x) < end(y)) & (start(y) < end(x)))
+    found = found.withColumn("random", F.filter("random", apart(*KINDS[:3])))
+    for part in list(strings)[1:]:
+        found = found.withColumn("random", F.concat("random", F.filter(part, apart(*KINDS))))
+    return found.select(*carry, "text", *KINDS)
 
 
 def span_list(*kinds: str) -> Column:

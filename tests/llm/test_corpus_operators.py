@@ -171,6 +171,19 @@ def test_secrets_of_every_kind(spark):
     assert got[4] == ("random:3:25", "id [SECRET] end")
 
 
+def test_keys_with_signs_are_found_whole(spark):
+    # Made-up keys, in both kinds of base 64.
+    keys = ["qT7z+R9xK2mW8/vL4pB6nJ3c", "Zk3-Vb8_Qw5xN1-tYr7LmP0s", "h8Kz/2Qp+Xv7Rt1Lw9/Bn4Gd+Ys6Mf3Jc0Ua5Eo", "W9x/Kq2Zt7+LbR4vTn8Pyg=="]
+    plain = [f"{a}{b}/{c}{d}-{e}/{a}-{c}" for a in WORDS[:9] for b in WORDS[:6] for c in WORDS[9:12] for d in WORDS[:3] for e in ("lined", "words")]
+    ordinary = ["kaner/lodit-words/miner/rupol", "well-ordered-kaner-words"]
+    path = "kaner/lodit-words/miner/rupol-lined/kaner/lodit/"
+    texts = [*(f"id {k} end" for k in keys), *ordinary, f"{path}qT7zR9xK2mW8vL4pB6nJ3c"]
+    ratios = secret_scan.train_string_models(secret_scan.labelled_strings(documents(spark, [*plain, *ordinary])))
+    found = secret_scan.find_secrets(documents(spark, texts), ratios).select("doc_id", secret_scan.redacted().alias("clean"))
+    clean = {r["doc_id"]: r["clean"] for r in found.collect()}
+    assert clean == dict(enumerate([*["id [SECRET] end"] * 4, *ordinary, f"{path}[SECRET]"]))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 24)).astype(np.float32)
