@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from churnflow.operators.ordering import exact_quantiles, rank_rows
 from churnflow.sources.tables import normalize_zero
 
-# One-hot encoding refuses columns with more levels than this.
-MAX_LEVELS = 1000
-
 
 class RepeatedEdgesError(ValueError):
     """Equal-frequency bins are undefined when two bin edges coincide."""
@@ -98,24 +95,16 @@ def rank_band(rank: Column, n: Column | int, bands: int) -> Column:
     return F.when(n_col <= 1, F.lit(1)).otherwise(band).cast("int")
 
 
-def rank_first(df: DataFrame, value: str, tie_break: list[str], name: str = "rank") -> DataFrame:
+def rank_first(
+    df: DataFrame, value: str, tie_break: list[str], name: str = "rank", size: str | None = None
+) -> DataFrame:
     """1..n by ascending ``value`` (-0.0 equal to 0.0), ties by ``tie_break`` columns.
 
     Computed with a range shuffle and per-partition offsets, never a one-task window.
+    ``size`` names a further column for n.
     """
     keyed = df.withColumn("_value", normalize_zero(value))
-    return rank_rows(keyed, ["_value", *tie_break], name=name).drop("_value")
-
-
-def fit_levels(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL values per column (a small, capped collect)."""
-    levels = {}
-    for c in columns:
-        values = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().limit(max_levels + 1).collect()]
-        if len(values) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels")
-        levels[c] = sorted(str(v) for v in values)
-    return levels
+    return rank_rows(keyed, ["_value", *tie_break], name=name, size=size).drop("_value")
 
 
 def one_hot_columns(levels: dict[str, list[str]]) -> dict[str, Column]:

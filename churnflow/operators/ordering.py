@@ -129,10 +129,38 @@ def running_totals(
     return result
 
 
-def rank_rows(df: DataFrame, order_by: list[str], name: str = "rank", group_by=()) -> DataFrame:
-    """Dense 1..n position of each row in ``order_by`` order (give unique keys)."""
-    ranked = running_totals(df, order_by, None, group_by)
-    return ranked.withColumn(name, F.col("rows_before") + 1).drop("rows_before")
+def rank_rows(
+    df: DataFrame, order_by: list[str], name: str = "rank", group_by: list[str] | tuple = (), size: str | None = None
+) -> DataFrame:
+    """1..n position of each row of its group in ``order_by`` order (give unique keys).
+
+    Rows are range-partitioned and sorted, and numbered where they lie. One small row per
+    (partition, group) then tells how many rows of the group lie in earlier partitions.
+    NULL keys come first. Everything stays in the JVM; pass only the columns you need,
+    since they travel with the keys. With ``size``, that column holds n.
+    """
+    group_by = list(group_by)
+    staged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *group_by, *order_by)
+    local = materialize(
+        staged.sortWithinPartitions(*group_by, *order_by).withColumn("_at", F.monotonically_increasing_id())
+    )
+    part = F.shiftright("_at", 33)
+    held = local.groupBy(part.alias("_part"), *[F.col(g).alias(f"_o_{g}") for g in group_by]).agg(
+        F.min("_at").alias("_first"), F.count("*").alias("_n")
+    )
+    group = Window.partitionBy(*[f"_o_{g}" for g in group_by])
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = held.select(
+        "_part",
+        *[f"_o_{g}" for g in group_by],
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift"),
+        F.sum("_n").over(group).alias("_size"),
+    )
+    if starts.count() <= BROADCAST_ROWS_LIMIT:
+        starts = F.broadcast(starts)
+    same = [part == F.col("_part")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group_by]
+    sizes = [F.col("_size").alias(size)] if size else []
+    return local.join(starts, on=same).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(name), *sizes)
 
 
 def to_long_values(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -37,9 +37,8 @@ def fit_feature_spec(clean: DataFrame, approximate: bool = False) -> fx.FeatureS
 
 def with_balance_bands(clean: DataFrame, bands: int = BALANCE_BANDS) -> DataFrame:
     """Add ``rank`` (by Balance, ties in landing order) and ``NewBalanceScore``."""
-    ranked = fx.rank_first(clean, "Balance", RECORD_ORDER + KEY)
-    n = ranked.count()
-    return ranked.withColumn("NewBalanceScore", fx.rank_band(F.col("rank"), n, bands))
+    ranked = fx.rank_first(clean, "Balance", RECORD_ORDER + KEY, size="_n")
+    return ranked.withColumn("NewBalanceScore", fx.rank_band(F.col("rank"), F.col("_n"), bands)).drop("_n")
 
 
 def feature_rows(clean: DataFrame, spec: fx.FeatureSpec) -> DataFrame:
@@ -106,13 +105,14 @@ def approx_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank clean customers by balance; tied balances ranked in landing order."""
-    ranked = fx.rank_first(clean_with_order(spark, data_dir), "Balance", RECORD_ORDER + KEY)
+    keys = clean_with_order(spark, data_dir).select(*RECORD_ORDER, *KEY, "Balance")
+    ranked = fx.rank_first(keys, "Balance", RECORD_ORDER + KEY)
     return ranked.select(*KEY, "Balance", F.col("rank").cast("bigint"))
 
 
 def rank_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equal-size balance bands over the balance rank (equal balances may differ)."""
-    banded = with_balance_bands(clean_with_order(spark, data_dir))
+    banded = with_balance_bands(clean_with_order(spark, data_dir).select(*RECORD_ORDER, *KEY, "Balance"))
     return banded.select(*KEY, "Balance", F.col("rank").cast("bigint"), "NewBalanceScore")
 
 

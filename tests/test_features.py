@@ -80,6 +80,18 @@ def test_rank_rows_many_partitions(spark):
     assert all(r["rank"] == r["v"] + 1 for r in rows)
 
 
+def test_rank_rows_within_groups(spark):
+    rows = [(g, v) for g in ("a", None, "b") for v in [None, *range(g is None and 300 or 7)]]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(5)
+    found = {(r["g"], r["v"]): (r["rank"], r["n"]) for r in rank_rows(df, ["v"], group_by=["g"], size="n").collect()}
+    assert found == {(g, v): (1 if v is None else v + 2, 301 if g is None else 8) for g, v in rows}
+
+
+def test_ranks_stay_in_the_jvm(spark, sf001):
+    plan = features.rank_first(spark, sf001)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
 def test_one_hot_null_and_unseen(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",)], "g string")
     cols = fx.one_hot_columns({"g": ["a", "b"]})
@@ -102,10 +114,3 @@ def test_quantiles_equal_percentile_to_the_last_bit(spark, sf001):
     probs = [0.0, 0.1, 0.25, 1 / 3, 0.5, 0.75, 0.9, 1.0]
     direct = clean.agg(*[F.percentile(c, probs).alias(c) for c in cols]).first().asDict()
     assert exact_quantiles(clean, cols, probs) == direct
-
-
-def test_fit_levels_sorted_and_capped(spark):
-    df = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "g string")
-    assert fx.fit_levels(df, ["g"]) == {"g": ["a", "b"]}
-    with pytest.raises(ValueError):
-        fx.fit_levels(df, ["g"], max_levels=1)
