@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from churnflow.llm import (
     chat_examples,
+    conversation_repair,
     decontamination,
     language_id,
+    manifest,
     packing,
     repeats,
     secret_scan,
     simhash,
+    suffixes,
     token_counts,
     toxicity,
     vector_search,
@@ -98,3 +101,59 @@ def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a passage of the benchmark, with the item it gives away."""
     return decontamination.find_leaks(read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, its cheapest repair and a digest of the result.
+
+    ``conversations`` lists the ids to report, those without any turn left included.
+    """
+    edits = conversation_repair.repair_conversations(turns)
+    count = lambda condition: F.count(F.when(condition, 1))
+    in_order = lambda column: F.transform(F.sort_array(F.collect_list(F.struct("place", column))), lambda x: x["kept"])
+    kept = F.when(F.col("edit") != "D", F.concat("role", F.lit(":"), "text")).alias("kept")
+    repaired = edits.groupBy("conv_id").agg(
+        (F.max("turn") - F.min("turn") + 1 - F.size(F.collect_set("turn"))).alias("gaps"),
+        *[count(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")],
+        count(~F.col("legal")).alias("illegal"),
+        F.sum("cost").alias("cost"),
+        F.array_join(in_order(F.col("edit").alias("kept")), "").alias("audit"),
+        F.sha2(F.array_join(in_order(kept), "\n").cast("binary"), 256).alias("repaired_sha256"),
+    )
+    ids = conversations.select(F.col("conv_id").alias("id")).distinct()
+    found = ids.join(repaired, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return found.select(
+        F.col("id").alias("conv_id"),
+        *[F.coalesce(F.col(n).cast("long"), F.lit(0)).alias(n) for n in numbers],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
+
+
+def check_against_manifest(docs: DataFrame, arrived: str) -> DataFrame:
+    """Manifest of the documents, and whether the texts in column ``arrived`` still fit it."""
+    fields = lambda text: [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)]
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        manifest.leaf_digest(*fields("text")).alias("leaf"),
+        manifest.leaf_digest(*fields(arrived)).alias("found"),
+    )
+    rows = manifest.merkle_manifest(leaves, "lang", "doc_id", "leaf", carry=("found",))
+    rows = rows.withColumn("folded_root", manifest.folded_root(F.col("found"), F.col("path")))
+    return rows.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without strings of 200 bytes or more that occur anywhere else too."""
+    kept = suffixes.without_repeated_bytes(read_source(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
