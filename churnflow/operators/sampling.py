@@ -1,34 +1,23 @@
-"""Seeded exact-size splits, nearest-neighbour search among minority rows, and SMOTE.
+"""Seeded exact-size splits, and SMOTE.
 
 Splits rank rows by a seeded 64-bit hash of their key. The cut points are found
 by selection rather than a global sort: a histogram of the top hash bits locates
 the bucket holding the k-th row, the bucket is refined on the next bits, and
 only a small final bucket is sorted. Membership depends on the seed and the key
 alone, never on partitioning, features or label.
-
-Nearest neighbours are exact and avoid the all-pairs join: points are placed on
-a multi-level grid over the two widest features. A first pass finds, for every
-point, an upper bound on its k-th neighbour distance from nearby cells; a second
-pass compares each point only with points inside the box of that radius (the
-projection onto two features never exceeds the full distance), read from the
-grid level whose cells are at least that large. Identical feature vectors are
-folded first, so a group of repeated rows costs one candidate, not a quadratic
-block.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnflow.session import materialize
+from churnflow.operators.ordering import rank_rows
 
 # Final buckets of at most this many rows are sorted to find a cut exactly.
 SELECT_SORT_LIMIT = 20_000
-# Grid levels finer than the one sized for uniform density.
-FINER_LEVELS = 6
 
 
 def seeded_hash(seed: int, keys: list[str]) -> Column:
@@ -101,180 +90,6 @@ def three_way_sizes(n: int, test_fraction: float = 0.2, validation_fraction: flo
     return t, math.ceil(validation_fraction * (n - t))
 
 
-def squared_distance(a: Column, b: Column, dims: int) -> Column:
-    """Sum of squared differences of two arrays of length ``dims``, added in element order.
-
-    Written as plain arithmetic on array elements (not a higher-order function)
-    so that it is compiled by whole-stage code generation.
-    """
-    total = None
-    for i in range(dims):
-        d = a[i] - b[i]
-        total = d * d if total is None else total + d * d
-    return total
-
-
-def _widest_two(points: DataFrame, dims: int) -> list[int]:
-    row = points.agg(*[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(dims)]).first()
-    spread = sorted(((row[f"s{i}"] or 0.0, i) for i in range(dims)), reverse=True)
-    return [spread[0][1], spread[1][1] if dims > 1 else spread[0][1]]
-
-
-def _first_members(pts: DataFrame, keys: list[str], limit: int, salts: int = 16) -> DataFrame:
-    """The ``limit`` smallest keys of each distinct feature vector, as ``_rank`` 1..limit.
-
-    Two rounds of a top-``limit`` window: first within (vector, salt), then within
-    the vector over at most ``limit * salts`` survivors, so a vector repeated by a
-    large share of the rows is never ranked whole in one task.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(salts))
-    salted = pts.withColumn("_salt", salt)
-    w1 = Window.partitionBy("features", "_salt").orderBy(*keys)
-    first = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= limit)
-    w2 = Window.partitionBy("features").orderBy(*keys)
-    return first.withColumn("_rank", F.row_number().over(w2)).filter(F.col("_rank") <= limit).drop("_salt", "_r1")
-
-
-def nearest_neighbours(
-    points: DataFrame, keys: list[str], k: int = 5, per_cell: int = 16, exact: bool = True
-) -> DataFrame:
-    """The k nearest other points of every point (Euclidean), ties to the smaller key.
-
-    ``points`` has ``keys`` and ``features`` (array<double>, no NULLs). Returns
-    (keys..., neighbour_rank, neighbour_<key>..., distance). With ``exact`` the
-    result is the exact answer; without it the verification pass is skipped and
-    each point's neighbours come from the cells around it only (exact distances,
-    approximate membership). Fails when there are k or fewer points.
-    """
-    n = points.count()
-    if n <= k:
-        raise ValueError(f"need more than {k} points for {k} neighbours, got {n}")
-    dims = len(points.select("features").first()[0])
-    ix, iy = _widest_two(points, dims)
-    pts = points.select(*keys, "features")
-
-    # Fold identical vectors: each distinct vector keeps its k + 1 smallest keys.
-    key_struct = F.struct(*[F.col(c) for c in keys])
-    kept = _first_members(pts, keys, k + 1)
-    vectors = materialize(
-        kept.groupBy("features")
-        .agg(F.array_sort(F.collect_list(key_struct)).alias("_members"), F.count("*").alias("_mult"))
-        .select(
-            "features", "_members", "_mult",
-            F.col("features")[ix].alias("_x"), F.col("features")[iy].alias("_y"),
-            F.xxhash64("features").alias("_vid"),
-        )
-    )
-    x0, x1, y0, y1, nv = vectors.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y"), F.count("*")).first()
-    area = max((x1 - x0) * (y1 - y0), 1e-12)
-    # Cells hold about ``per_cell`` vectors at uniform density; finer levels serve
-    # crowded regions (many rows sharing a value of a grid feature), coarser ones
-    # sparse regions. Each vector uses the finest level that suits it.
-    side = max(math.sqrt(area * per_cell / max(nv, 1)), 1e-9) / (2.0**FINER_LEVELS)
-    span = max(x1 - x0, y1 - y0, side)
-    levels = max(1, int(math.ceil(math.log(span / side, 2))) + 2)
-
-    def cells(size: Column, x: str = "_x", y: str = "_y"):
-        return F.floor(F.col(x) / size).cast("long"), F.floor(F.col(y) / size).cast("long")
-
-    lv_size = F.lit(side) * F.pow(F.lit(2.0), F.col("_lv"))
-    gx, gy = cells(lv_size)
-    grid = materialize(
-        vectors.select("_vid", "features", "_members", "_mult", "_x", "_y",
-                       F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lv"))
-        .select(
-            F.col("_vid").alias("_ovid"), F.col("features").alias("_of"), F.col("_members").alias("_om"),
-            F.col("_mult").alias("_omult"), "_lv", gx.alias("_cx"), gy.alias("_cy"),
-        )
-    )
-
-    def probe(q: DataFrame, radius_cells: Column) -> DataFrame:
-        """Candidate vectors in the cells within ``radius_cells`` of each probe's cell."""
-        offsets = F.sequence(-radius_cells, radius_cells)
-        exploded = q.select("*", F.explode(offsets).alias("_dx")).select("*", F.explode(offsets).alias("_dy"))
-        cand = exploded.select(
-            "*", (F.col("_qcx") + F.col("_dx")).alias("_cx"), (F.col("_qcy") + F.col("_dy")).alias("_cy")
-        ).drop("_dx", "_dy")
-        return cand.join(grid, ["_lv", "_cx", "_cy"]).withColumn(
-            "_d", F.sqrt(squared_distance(F.col("features"), F.col("_of"), dims))
-        )
-
-    # Pass 1: pick for each vector the finest level whose 3 x 3 cells around it
-    # hold at least k other rows (from per-cell row counts, no pairs), then take
-    # the k-th distance among those candidates as an upper bound on the true one.
-    counts = grid.groupBy("_lv", "_cx", "_cy").agg(F.sum("_omult").alias("_n"))
-    lv_q = F.lit(side) * F.pow(F.lit(2.0), F.col("_lv"))
-    qx, qy = cells(lv_q)
-    around = (
-        vectors.select("_vid", "_x", "_y", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lv"))
-        .select("_vid", "_lv", qx.alias("_qcx"), qy.alias("_qcy"))
-        .select("*", F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_dx"))
-        .select("*", F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_dy"))
-        .select("_vid", "_lv", (F.col("_qcx") + F.col("_dx")).alias("_cx"), (F.col("_qcy") + F.col("_dy")).alias("_cy"))
-    )
-    reach = around.join(counts, ["_lv", "_cx", "_cy"]).groupBy("_vid", "_lv").agg(F.sum("_n").alias("_n"))
-    start = materialize(
-        vectors.join(
-            reach.filter(F.col("_n") - 1 >= k)
-            .groupBy("_vid")
-            .agg(F.min("_lv").alias("_lv")),
-            "_vid",
-        )
-    )
-    q = start.select("_vid", "features", "_members", "_mult", "_lv", *[c.alias(n) for c, n in zip(cells(lv_q), ("_qcx", "_qcy"))])
-    cand = probe(q, F.lit(1)).withColumn(
-        "_cnt", F.when(F.col("_ovid") == F.col("_vid"), F.col("_mult") - 1).otherwise(F.col("_omult"))
-    )
-    upto = Window.partitionBy("_vid").orderBy("_d", "_ovid").rowsBetween(Window.unboundedPreceding, 0)
-    first_pass = materialize(cand.withColumn("_cum", F.sum("_cnt").over(upto)))
-    radius = first_pass.groupBy("_vid").agg(F.min(F.when(F.col("_cum") >= k, F.col("_d"))).alias("_r"))
-
-    if exact:
-        # Pass 2: every vector inside the box of that radius, read from the level
-        # whose cells are at least as large as the radius.
-        level = F.ceil(F.log2(F.greatest(F.col("_r") / side, F.lit(1e-300)))).cast("int")
-        q = vectors.join(radius, "_vid").withColumn("_lv", F.greatest(F.lit(0), F.least(F.lit(levels - 1), level)))
-        size = F.lit(side) * F.pow(F.lit(2.0), F.col("_lv"))
-        qx, qy = cells(size)
-        q = q.select(
-            "_vid", "features", "_members", "_mult", "_r", "_lv", qx.alias("_qcx"), qy.alias("_qcy"),
-            F.ceil(F.col("_r") / size).cast("int").alias("_rc"),
-        )
-        cand = probe(q, F.col("_rc")).filter(F.col("_d") <= F.col("_r"))
-    else:
-        cand = first_pass
-
-    # Expand vectors to member rows and keep each row's k nearest other rows.
-    pairs = (
-        cand.select("_members", "_om", "_d")
-        .select("*", F.explode("_members").alias("_q"))
-        .select("*", F.explode("_om").alias("_o"))
-        .filter(F.col("_q") != F.col("_o"))
-        .select(
-            *[F.col(f"_q.{c}").alias(c) for c in keys],
-            *[F.col(f"_o.{c}").alias(f"neighbour_{c}") for c in keys],
-            F.col("_d").alias("distance"),
-        )
-    )
-    order = Window.partitionBy(*keys).orderBy("distance", *[f"neighbour_{c}" for c in keys])
-    top = pairs.withColumn("neighbour_rank", F.row_number().over(order)).filter(F.col("neighbour_rank") <= k)
-    direct = top.select(*keys, F.col("neighbour_rank").cast("int"), *[f"neighbour_{c}" for c in keys], "distance")
-
-    # Rows of a repeated vector beyond its first k + 1 share the vector's k
-    # smallest keys as neighbours, all at distance 0.
-    multi = vectors.filter(F.col("_mult") > k).select("features", F.slice("_members", 1, k).alias("_nb"))
-    if multi.limit(1).count() == 0:
-        return direct
-    extra = pts.join(multi, "features").join(kept.select(*keys), keys, "left_anti")
-    extra_rows = extra.select(*keys, F.posexplode("_nb").alias("_pos", "_nbk")).select(
-        *keys,
-        (F.col("_pos") + 1).cast("int").alias("neighbour_rank"),
-        *[F.col(f"_nbk.{c}").alias(f"neighbour_{c}") for c in keys],
-        F.lit(0.0).alias("distance"),
-    )
-    return direct.unionByName(extra_rows)
-
-
 def smote(
     points: DataFrame,
     neighbours: DataFrame,
@@ -291,8 +106,6 @@ def smote(
     with more than its own base and neighbour.
     """
     spark = points.sparkSession
-    from churnflow.operators.ordering import rank_rows
-
     m = points.count()
     if m <= k:
         raise ValueError(f"need more than {k} minority rows to oversample, got {m}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.operators import sampling as smp
+from churnflow.operators.neighbours import nearest_neighbours
 from churnflow.plans.features import FEATURES_AND_LABEL_SQL, build_features, feature_array
 from churnflow.schema import FEATURE_COLUMNS, KEY, LABEL, TEST_TABLE_COLUMNS
 from churnflow.session import materialize
@@ -74,13 +75,13 @@ def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other churned customers of every churned customer (exact)."""
     pts = _all_points(spark, data_dir).filter(F.col("label") == 1)
-    return smp.nearest_neighbours(pts, KEY, NEIGHBOURS)
+    return nearest_neighbours(pts, KEY, NEIGHBOURS)
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near churned neighbours from the grid cells around each customer only."""
+    """Five near churned neighbours from the cells closest to each customer only."""
     pts = _all_points(spark, data_dir).filter(F.col("label") == 1)
-    return smp.nearest_neighbours(pts, KEY, NEIGHBOURS, exact=False)
+    return nearest_neighbours(pts, KEY, NEIGHBOURS, exact=False)
 
 
 def oversample(points: DataFrame, seed: int = DEFAULT_SEED, k: int = NEIGHBOURS) -> DataFrame:
@@ -90,7 +91,7 @@ def oversample(points: DataFrame, seed: int = DEFAULT_SEED, k: int = NEIGHBOURS)
     minority = materialize(points.filter(F.col("label") == 1).select(*KEY, "features"))
     if minority.count() <= k:
         raise ValueError(f"need more than {k} churned rows to oversample")
-    neighbours = materialize(smp.nearest_neighbours(minority, KEY, k))
+    neighbours = materialize(nearest_neighbours(minority, KEY, k))
     return smp.smote(minority, neighbours, KEY, n_new, seed, k)
 
 

@@ -7,7 +7,7 @@ from compare import diff, rows_of, same_rows
 from conftest import duck
 from pyspark.sql import functions as F
 
-from churnflow.operators import sampling as smp
+from churnflow.operators import neighbours
 from churnflow.plans import sampling
 
 
@@ -34,13 +34,26 @@ def test_neighbours_with_repeated_vectors(spark):
     # Twelve identical rows, plus a few spread-out ones.
     rows = [(i, i, [0.0, 0.0]) for i in range(12)] + [(100 + i, 0, [float(10 + i), 0.0]) for i in range(4)]
     df = spark.createDataFrame(rows, "RowNumber long, CustomerId long, features array<double>")
-    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in rows_of(smp.nearest_neighbours(df, ["RowNumber", "CustomerId"], 5))}
+    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in rows_of(neighbours.nearest_neighbours(df, ["RowNumber", "CustomerId"], 5))}
     assert len(got) == 16 * 5
     assert [got[(11, 11, j)][0] for j in range(1, 6)] == [0, 1, 2, 3, 4]
     assert [got[(0, 0, j)][0] for j in range(1, 6)] == [1, 2, 3, 4, 5]
     assert got[(100, 0, 1)][0] == 101
 
 
+def test_cells_stay_small_however_many_points(spark):
+    """A third of the points share a value of the widest feature, and one value is half of another's."""
+    largest = []
+    for n in (3_000, 24_000):
+        x = F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.rand(1) * 1e6)
+        y = F.when(F.col("id") % 2 == 0, 9.0).otherwise(F.rand(2) * 1e4)
+        vectors = spark.range(n).select(F.col("id").alias("vid"), F.array(x, y, F.rand(3) * 10).alias("features"))
+        dealt, levels = neighbours.partition_space(vectors, 3, 5)
+        assert dealt.count() == n and len(levels) > 1
+        largest.append(dealt.groupBy("cell").count().agg(F.max("count")).first()[0])
+    assert max(largest) <= neighbours.PER_CELL
+
+
 @pytest.mark.parametrize("n,sizes", [(11, (6, 2, 3)), (10_000, (6000, 2000, 2000))])
 def test_three_way_sizes(spark, n, sizes):
     df = spark.range(n).select(F.col("id").alias("RowNumber"), (F.col("id") * 7).alias("CustomerId"))
