@@ -12,17 +12,18 @@ from __future__ import annotations
 import json
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnflow.operators import metrics as mx
-
 VECTOR = "_features_vec"
 
 
@@ -123,37 +124,90 @@ def search_space(seed: int) -> list[LearnerSpec]:
     return space
 
 
-def cross_validated_auc(points: DataFrame, spec: LearnerSpec, folds: int) -> float:
-    """Mean ROC AUC over ``folds`` folds (``fold`` column), each fitted on the others."""
-    aucs = []
-    for f in range(folds):
-        train = points.filter(F.col("fold") != f)
-        held = points.filter(F.col("fold") == f)
-        model = spec.estimator().fit(with_vector(train.select("features", F.col("label").cast("double").alias("label"))))
-        scored = score_points(model, held, ["label"])
-        auc = mx.roc_auc(scored, []).first()["auc"]
-        aucs.append(float(auc) if auc is not None else 0.5)
-    return sum(aucs) / len(aucs)
+@dataclass
+class Trial:
+    """A candidate of model search and how it has done so far."""
+
+    number: int
+    spec: LearnerSpec
+    share: float = 0.0  # of the training rows and of trees or rounds, in its last round
+    auc: float | None = None
+
+    def as_row(self) -> tuple:
+        return self.number, self.spec.kind, {**self.spec.as_params(), "training_share": f"{self.share:.3g}"}, self.auc
+
+
+def with_share(spec: LearnerSpec, share: float) -> LearnerSpec:
+    """The learner with a share of its trees or boosting rounds, at least five."""
+    counts = {"random_forest": "numTrees", "gradient_boosted_trees": "maxIter"}
+    name = counts.get(spec.kind)
+    if name is None:
+        return spec
+    return LearnerSpec(spec.kind, {**spec.params, name: max(5, round(spec.params[name] * share))})
+
+
+def fold_auc(points: DataFrame, spec: LearnerSpec, fold: int, share: float, rows: float) -> float:
+    """ROC AUC on one fold of a learner fitted on a share of the other folds' rows."""
+    drawn = F.pmod(F.xxhash64(F.lit(7), "features", "label"), F.lit(1 << 20)) < int(rows * (1 << 20))
+    train = points.filter((F.col("fold") != fold) & drawn)
+    model = with_share(spec, share).estimator().fit(with_vector(train.select("features", F.col("label").cast("double").alias("label"))))
+    held = points.filter(F.col("fold") == fold).select("features", F.col("label").cast("double").alias("label"))
+    # Without bins, the area is exact.
+    return BinaryClassificationEvaluator(numBins=0).evaluate(model.transform(with_vector(held)))
 
 
 def model_search(
-    points: DataFrame, seed: int = 2, folds: int = 3, max_trials: int = 20, time_budget_s: float = 60.0
+    points: DataFrame,
+    seed: int = 2,
+    folds: int = 3,
+    max_trials: int = 20,
+    time_budget_s: float = 60.0,
+    fits_at_once: int = 8,
+    least_rows: int = 2_000,
 ) -> tuple[list[tuple], LearnerSpec]:
-    """Try candidates in seeded order until the trial or time budget runs out.
-
-    ``points`` carries ``features``, ``label`` and an integer ``fold``. The clock is
-    checked between trials; at least one trial always finishes. Returns the trial
-    rows (trial, learner, params, cv_auc) and the winning spec (greatest cv_auc,
-    ties to the earliest trial).
+    """Search by successive halving: many candidates on little training, the best third on more.
+
+    ``points`` carries ``features``, ``label`` and an integer ``fold``. All candidates are
+    first fitted with a ninth of the rows (but at least ``least_rows``) and of the trees or
+    rounds, the best third of them with a third, and again the best third with all; each
+    is judged on whole folds. Fits of one round run at the same time. The first round may
+    take half of the time budget, the next half of what is left, and so on; candidates
+    without a result by then are left out, but the first is always judged. If one that was
+    dropped early still has the best score, it is judged in full before it can win.
+
+    Returns the trial rows (trial, learner, params, cv_auc) and the winning spec (greatest
+    cv_auc, ties to the earliest trial).
     """
     started = time.monotonic()
-    trials = []
-    best = None
-    for i, spec in enumerate(search_space(seed)[:max_trials], start=1):
-        if trials and time.monotonic() - started >= time_budget_s:
-            break
-        auc = cross_validated_auc(points, spec, folds)
-        trials.append((i, spec.kind, spec.as_params(), auc))
-        if best is None or auc > best[1]:
-            best = (spec, auc)
-    return trials, best[0]
+    points = points.persist()
+    classes = {(r["fold"], r["label"]): r["count"] for r in points.groupBy("fold", "label").count().collect()}
+    size = sum(classes.values())
+    usable = [f for f in range(folds) if all(classes.get((f, label)) for label in (0, 1))]
+    trials = [Trial(i, spec) for i, spec in enumerate(search_space(seed)[:max_trials], start=1)]
+
+    def judge(some: list[Trial], share: float, deadline: float) -> None:
+        rows = min(1.0, max(share, least_rows / max(size, 1)))
+
+        def one(trial: Trial, fold: int) -> float | None:
+            if time.monotonic() > deadline and trial is not trials[0]:
+                return None
+            return fold_auc(points, trial.spec, fold, share, rows)
+
+        jobs = {t.number: [pool.submit(inheritable_thread_target(spark)(one), t, f) for f in usable] for t in some}
+        for t in some:
+            aucs = [job.result() for job in jobs[t.number]]
+            if None not in aucs:
+                t.auc, t.share = sum(aucs) / len(aucs) if aucs else 0.5, share
+
+    spark = points.sparkSession
+    best = lambda some: sorted((t for t in some if t.auc is not None), key=lambda t: (-t.auc, t.number))
+    with ThreadPoolExecutor(fits_at_once) as pool:
+        left, some = time_budget_s, trials
+        for share in (1 / 9, 1 / 3, 1.0):
+            left /= 2
+            judge(some, share, started + time_budget_s - left)
+            some = best(some)[: max(1, len(some) // 3)]
+        while (first := best(trials)[0]).share < 1.0 and time.monotonic() < started + time_budget_s:
+            judge([first], 1.0, started + time_budget_s)
+    points.unpersist()
+    return [t.as_row() for t in trials if t.auc is not None], best(trials)[0].spec
