@@ -27,12 +27,14 @@ def ratio(numerator: str, denominator: str) -> Column:
     return F.try_divide(F.col(numerator).cast("double"), F.col(denominator).cast("double"))
 
 
-def _check_edges(column: str, edges: list[float]) -> None:
+def inner_edges(column: str, edges: list[float]) -> list[float]:
+    """All edges but the outer two; refuses edges that repeat."""
     for a, b in zip(edges, edges[1:]):
         if not b > a:
             raise RepeatedEdgesError(
                 f"bin edges of {column} repeat ({a} then {b}); use rank bands for tied values"
             )
+    return edges[1:-1]
 
 
 def fit_quantile_edges(df: DataFrame, specs: list[tuple[str, int]]) -> dict[str, list[float]]:
@@ -49,9 +51,7 @@ def fit_quantile_edges(df: DataFrame, specs: list[tuple[str, int]]) -> dict[str,
         if q[c] is None:
             raise RepeatedEdgesError(f"{c} has no values to fit bins on")
         by_prob = dict(zip(all_probs, q[c]))
-        full = [by_prob[i / k] for i in range(0, k + 1)]
-        _check_edges(c, full)
-        edges[c] = full[1:-1]
+        edges[c] = inner_edges(c, [by_prob[i / k] for i in range(0, k + 1)])
     return edges
 
 
@@ -70,8 +70,7 @@ def fit_approx_quantile_edges(
         full = list(row[c] or [])
         if not full:
             raise RepeatedEdgesError(f"{c} has no values to fit bins on")
-        _check_edges(c, full)
-        edges[c] = full[1:-1]
+        edges[c] = inner_edges(c, full)
     return edges
 
 

@@ -98,13 +98,6 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def score_points(model_stage, points: DataFrame, keep: list[str]) -> DataFrame:
-    """Score rows that carry a features array with a bare fitted classifier."""
-    out = model_stage.transform(with_vector(points))
-    s = vector_to_array(F.col("probability"))[1]
-    return out.select(*keep, s.alias("score"))
-
-
 def search_space(seed: int) -> list[LearnerSpec]:
     """Candidate learners and settings for model search, in a seeded order."""
     space = []

@@ -27,7 +27,7 @@ from churnflow.operators import training as tr
 from churnflow.plans import sampling as sp
 from churnflow.plans.evaluation import append_runs, current_registry, model_registry
 from churnflow.plans.features import build_features
-from churnflow.schema import FEATURE_COLUMNS, KEY, LABEL, TEST_TABLE_COLUMNS
+from churnflow.schema import FEATURE_COLUMNS, KEY, LABEL
 from churnflow.session import materialize
 from churnflow.sources.tables import Workspace
 
@@ -128,9 +128,7 @@ class ChurnWorkflow:
     def test_table(self) -> DataFrame:
         """The stored test table: feature columns and identifiers, no label."""
         if self.test_rows is None:
-            s = self.splits()
-            self.test_rows = self.ws.replace("test_table", s.filter(F.col("split") == "test").select(*TEST_TABLE_COLUMNS))
-            self.ws.replace("model_rows", s.filter(F.col("split") != "test"))
+            self.test_rows = sp.stored_test_rows(sp.store_splits(self.ws, self.splits()))
         return self.test_rows
 
     def rows(self, split: str) -> DataFrame:

@@ -35,28 +35,28 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return add_holdout_split(materialize(rows), seed).select(*KEY, "split")
 
 
-def split_feature_table(
-    spark: SparkSession, data_dir: str, ws: Workspace, seed: int = DEFAULT_SEED, split: DataFrame | None = None
+def store_splits(ws: Workspace, split: DataFrame) -> DataFrame:
+    """Store split feature rows as one table with a partition for each split.
+
+    Test rows lose their label on the way. Returns the stored rows.
+    """
+    label = F.when(F.col("split") != "test", F.col(LABEL))
+    return ws.replace("feature_splits", split.withColumn(LABEL, label), partition_by=["split"])
+
+
+def stored_test_rows(stored: DataFrame) -> DataFrame:
+    """The test table: identifiers and feature columns. Reads only the test partition."""
+    return stored.filter(F.col("split") == "test").select(*TEST_TABLE_COLUMNS)
+
+
+def split_and_store_test(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, ws: Workspace | None = None
 ) -> DataFrame:
-    """Split 60/20/20 and store: the test table without its label, and the labelled
-    training and validation rows. Returns (keys, split) as stored. A split computed
-    earlier from the same sources may be passed in."""
-    if split is None:
-        rows, _ = build_features(spark, data_dir)
-        split = add_three_way_split(materialize(rows), seed)
-    split = ws.replace("feature_splits", split)
-    ws.replace("test_table", split.filter(F.col("split") == "test").select(*TEST_TABLE_COLUMNS))
-    ws.replace("model_rows", split.filter(F.col("split") != "test"))
-    return split
-
-
-def split_and_store_test(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split the feature table into train, validation and test rows and store the test
-    rows without their label."""
-    from churnflow.plans.models import ChurnWorkflow
-
-    wf = ChurnWorkflow(spark, data_dir, seed=seed, reuse=False)
-    return split_feature_table(spark, data_dir, wf.ws, seed, wf.splits()).select(*KEY, "split")
+    """Split the feature table into train, validation and test rows and store them, the
+    test rows without their label."""
+    rows, _ = build_features(spark, data_dir)
+    split = add_three_way_split(materialize(rows), seed)
+    return store_splits(ws or Workspace.for_sources(spark, data_dir), split).select(*KEY, "split")
 
 
 def labelled_points(rows: DataFrame) -> DataFrame:

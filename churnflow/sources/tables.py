@@ -85,15 +85,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class Workspace:
     """Folder of stored tables and saved models.
 
-    ``tables/<name>`` holds tables, ``models/<name>/<version>`` saved models and
-    ``cache/`` deterministic artifacts that later runs over the same sources may
-    reuse.
+    ``tables/<name>`` holds tables that only grow or are rewritten by partition. A table
+    that is replaced whole has a folder ``versions/<name>/<version>`` for each replacement;
+    the last name in ``current/<name>`` tells which one counts. ``models/<name>/<version>``
+    holds saved models and ``cache/`` deterministic artifacts that later runs over the same
+    sources may reuse.
     """
 
+    KEPT_VERSIONS = 5
+
     def __init__(self, spark: SparkSession, root: str, cache_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.cache_root = (cache_root or self.root + "/cache").rstrip("/")
+        self.written: dict[str, list[tuple[str, str]]] = {}  # versions and pointers made by this object
 
     @classmethod
     def for_sources(cls, spark: SparkSession, data_dir: str, run: str | None = None) -> "Workspace":
@@ -110,8 +115,15 @@ class Workspace:
         return cls(spark, f"{base}/runs/{run_id}", cache_root=f"{base}/cache")
 
     def table_path(self, name: str) -> str:
+        """Folder that holds the table's rows now."""
+        if pointers := self._pointers(name):
+            return f"{self.root}/versions/{name}/{pointers[-1].split('_', 1)[1]}"
         return f"{self.root}/tables/{name}"
 
+    def _pointers(self, name: str) -> list[str]:
+        where, fs = _located(self.spark, f"{self.root}/current/{name}")
+        return sorted(f.getPath().getName() for f in fs.listStatus(where)) if fs.exists(where) else []
+
     def model_path(self, name: str, version: int | str) -> str:
         return f"{self.root}/models/{name}/{version}"
 
@@ -131,24 +143,29 @@ class Workspace:
         """Overwrite table ``name`` with ``df`` and return the stored rows.
 
         Refuses when the plan of ``df`` reads the table it would replace. The new rows are
-        written in full before they take the table's place, so a failed write leaves the
-        old table as it was; what was replaced stays in the ``replaced`` folder.
+        written to a folder of their own. Creating one empty file, whose name points to that
+        folder, then makes them the table, so readers find the old rows or the new ones but
+        never a part, and a failed write changes nothing. Who began to read the old version
+        can finish: of the versions this object wrote, the last five stay. Versions of
+        other runs are never removed.
         """
-        path = self.table_path(name)
-        if self._plan_reads(df, path):
-            raise ValueError(f"refusing to overwrite {path}: the same plan reads it")
-        version = f"{name}-{uuid.uuid4().hex[:12]}"
-        overwrite_table(df, f"{self.root}/new/{version}", partition_by=partition_by)
-        if self.exists(path):
-            self._move(path, f"{self.root}/replaced/{version}")
-        self._move(f"{self.root}/new/{version}", path)
-        return self.read(name)
-
-    def _move(self, source: str, target: str) -> None:
-        there, fs = _located(self.spark, target)
-        fs.mkdirs(there.getParent())
-        if not fs.rename(_located(self.spark, source)[0], there):
-            raise OSError(f"could not move {source} to {target}")
+        if any(self._plan_reads(df, path) for path in (self.table_path(name), f"{self.root}/versions/{name}")):
+            raise ValueError(f"refusing to overwrite {name}: the same plan reads it")
+        version = uuid.uuid4().hex[:12]
+        path = f"{self.root}/versions/{name}/{version}"
+        overwrite_table(df, path, partition_by=partition_by)
+        last = self._pointers(name)[-1:]
+        number = int(last[0].split("_")[0]) + 1 if last else 1
+        pointer = f"{self.root}/current/{name}/{number:012d}_{version}"
+        where, fs = _located(self.spark, pointer)
+        if not fs.createNewFile(where):
+            raise OSError(f"could not create {pointer}")
+        written = self.written.setdefault(name, [])
+        written.append((pointer, path))
+        while len(written) > self.KEPT_VERSIONS:
+            for old in written.pop(0):
+                fs.delete(_located(self.spark, old)[0], True)
+        return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append").format("parquet")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import diff, rows_of, same_rows
-from conftest import duck
+from source_views import duck
 
 from churnflow.plans import customers
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from compare import rows_of
-from conftest import duck
+from compare import rows_of, same_rows
+from pyspark.sql import functions as F
+from source_views import duck
 
 from churnflow.operators import metrics as mx
+from churnflow.operators import training as tr
 from churnflow.plans import models
 
 
@@ -46,6 +48,27 @@ def test_model_search_marks_best(spark, data):
     assert selected[0][3] == best and selected[0][0] == min(r[0] for r in rows if r[3] == best)
 
 
+def test_search_gives_the_best_more_training(spark):
+    # Made-up points whose label follows the first feature, with some noise.
+    rows = spark.range(3000).select(
+        F.array(F.rand(1), F.rand(2)).alias("features"), (F.col("id") % 3).cast("int").alias("fold"), F.rand(3).alias("noise")
+    )
+    points = rows.withColumn("label", (F.col("features")[0] + F.col("noise") > 1.2).cast("int"))
+    trials, spec = tr.model_search(points, max_trials=12, time_budget_s=600, least_rows=100)
+    assert [t[0] for t in trials] == list(range(1, 13))
+    shares = sorted(float(t[2]["training_share"]) for t in trials)
+    assert shares[:8] == [0.111] * 8 and shares[-1] == 1
+    best = max(trials, key=lambda t: (t[3], -t[0]))
+    assert best[3] > 0.75 and best[2]["training_share"] == "1" and best[1] == spec.kind
+
+
+def test_stored_predictions_cover_the_test_table(spark, data):
+    wf = models.ChurnWorkflow(spark, data)
+    stored = models.predictions_table(spark, data)
+    model, _, cols = wf.resolve(models.SEARCH_MODEL, None)
+    assert same_rows(rows_of(stored), rows_of(models.transform_with(model, wf.test_table(), cols)))
+
+
 def test_scoring_routes_agree(spark, data):
     wf = models.ChurnWorkflow(spark, data)
     versions = wf.ensure_registered()
@@ -58,8 +81,8 @@ def test_scoring_routes_agree(spark, data):
         b = {(r[0], r[1]): r[2] for r in rows_of(table.select("RowNumber", "CustomerId", models.pred.apply_udf(fn, cols)))}
         assert a == b, name
     sql = {(r[0], r[1]): r[2] for r in rows_of(models.score_sql(spark, data))}
-    tr = {(r[0], r[1]): r[-1] for r in rows_of(models.score_transformer(spark, data))}
-    assert sql == tr
+    transformed = {(r[0], r[1]): r[-1] for r in rows_of(models.score_transformer(spark, data))}
+    assert sql == transformed
 
 
 def test_unknown_model_fails(spark, data):
@@ -80,8 +103,6 @@ def test_reload_parity(spark, data):
 
 
 def test_parity_sees_an_altered_model(spark):
-    from churnflow.operators import training as tr
-
     rows = spark.range(200).selectExpr(
         "id AS RowNumber", "id AS CustomerId", "array(cast(id AS double)) AS features", "cast(id AS double) AS x", "int(id % 7 < 3) AS label"
     )
@@ -113,8 +134,6 @@ def test_signature_check(spark, data):
 def test_winner_spec_round_trip_keeps_types(spark):
     import json
 
-    from churnflow.operators import training as tr
-
     spec = tr.LearnerSpec("random_forest", {"numTrees": 50, "maxDepth": 6, "featureSubsetStrategy": "0.5", "seed": 2})
     back = json.loads(json.dumps({"kind": spec.kind, "params": spec.params}))
     est = tr.LearnerSpec(back["kind"], back["params"]).estimator()

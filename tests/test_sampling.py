@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from compare import diff, rows_of, same_rows
-from conftest import duck
+from source_views import duck
 from pyspark.sql import functions as F
 
 from churnflow.operators import neighbours
 from churnflow.plans import sampling
+from churnflow.sources.tables import Workspace
 
 
 def test_minority_neighbors_exact(spark, sf001):
@@ -93,3 +96,34 @@ def test_balanced_training_set(spark, sf0001):
     counts = dict(rows_of(out.groupBy("label").count()))
     assert counts[0] == counts[1]
     assert out.filter("is_synthetic").filter(F.col("RowNumber").isNotNull()).count() == 0
+
+
+def test_holdout_is_exact_and_fixed(spark, sf0001):
+    first = {r[:2]: r[2] for r in rows_of(sampling.holdout_split(spark, sf0001))}
+    again = {r[:2]: r[2] for r in rows_of(sampling.holdout_split(spark, sf0001))}
+    assert first == again
+    assert list(first.values()).count("test") == math.ceil(0.2 * len(first))
+    other = {r[:2]: r[2] for r in rows_of(sampling.holdout_split(spark, sf0001, seed=5))}
+    assert other.keys() == first.keys() and other != first
+
+
+def test_stored_test_rows_have_no_label(spark, sf0001, tmp_path):
+    ws = Workspace(spark, str(tmp_path))
+    split = {r[:2]: r[2] for r in rows_of(sampling.split_and_store_test(spark, sf0001, ws=ws))}
+    stored = ws.read("feature_splits")
+    assert {r[:2]: r[2] for r in rows_of(stored.select("RowNumber", "CustomerId", "split"))} == split
+    assert stored.filter("split = 'test' AND Exited IS NOT NULL").isEmpty()
+    assert stored.filter("split <> 'test' AND Exited IS NULL").isEmpty()
+    test = sampling.stored_test_rows(stored)
+    assert "Exited" not in test.columns and test.count() == list(split.values()).count("test")
+
+
+def test_synthetic_customers_lie_between_neighbours(spark, sf0001):
+    points = {r[:2]: r[2] for r in rows_of(sampling._all_points(spark, sf0001).filter("label = 1").select("RowNumber", "CustomerId", "features"))}
+    near = {(r[:2], r[3:5]) for r in rows_of(sampling.minority_neighbors(spark, sf0001))}
+    made = rows_of(sampling.smote(spark, sf0001))
+    assert made
+    for _, b0, b1, n0, n1, u, features, label in made:
+        base, other = (b0, b1), (n0, n1)
+        assert (base, other) in near and 0 <= u < 1 and label == 1
+        assert all(abs(f - (x + u * (y - x))) < 1e-6 for f, x, y in zip(features, points[base], points[other]))

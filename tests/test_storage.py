@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from churnflow.plans import customers, landing, report
 from churnflow.sources.tables import Workspace, source_fingerprint
@@ -62,3 +64,31 @@ def test_merging_a_batch_again_adds_nothing(spark, sf0001, tmp_path):
     for _ in range(2):
         customers.merge_clean_batch(ws, "t", clean)
         assert ws.read("t").count() == clean.count()
+
+
+def test_readers_always_find_a_whole_table(spark, tmp_path):
+    ws = Workspace(spark, str(tmp_path))
+    ws.replace("t", spark.range(1000))
+    sizes, done = set(), threading.Event()
+
+    def read():
+        while not done.is_set():
+            sizes.add(Workspace(spark, str(tmp_path)).read("t").count())
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in (2000, 3000, 4000):
+        ws.replace("t", spark.range(n))
+    done.set()
+    reader.join()
+    assert sizes and sizes <= {1000, 2000, 3000, 4000}
+
+
+def test_a_set_number_of_own_versions_stays(spark, tmp_path):
+    other = Workspace(spark, str(tmp_path)).replace("t", spark.range(7))
+    ws = Workspace(spark, str(tmp_path))
+    tables = [ws.replace("t", spark.range(n)) for n in range(1, ws.KEPT_VERSIONS + 3)]
+    assert ws.read("t").count() == len(tables)
+    assert [t.count() for t in tables[2:]] == list(range(3, len(tables) + 1))
+    assert len(list((tmp_path / "versions" / "t").iterdir())) == ws.KEPT_VERSIONS + 1
+    assert other.count() == 7
