@@ -13,6 +13,8 @@ DIMENSIONS = 1024
 LETTERS = 64  # codes: 0 between words, 1-26 a-z, the rest for all other letters
 UNKNOWN = "und"
 SLICE = 1 << 20
+REMEMBERED = 1 << 16  # trigrams whose vectors a worker keeps, one byte for each dimension
+GRAMS_AT_ONCE = 1 << 12
 FULL_LENGTH = 100  # characters from which a text must reach a language's whole least cosine
 
 
@@ -28,16 +30,12 @@ class LetterSpace:
         letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
         self.places = [np.roll(letters, k, axis=1) for k in range(3)]
         codes = np.zeros(0x110000, np.uint8)
-        for c in range(0x3000):
-            if chr(c).isalpha():
-                low = ord(chr(c).lower()[0])
-                codes[c] = low - 96 if 97 <= low <= 122 else 27 + low % (LETTERS - 27)
-        codes[0x3000:] = 27 + np.arange(0x3000, 0x110000) % (LETTERS - 27)
-        codes[0xD800:0xF900] = codes[0x1F000:0x20000] = codes[0xE0000:] = 0  # surrogates, private use, pictures
-        codes[0x3000:0x3041] = codes[0xFE00:0xFE70] = codes[0xFF00:0xFF21] = 0
+        for c in filter(lambda c: chr(c).isalpha(), range(0x110000)):
+            low = ord(chr(c).lower()[0])
+            codes[c] = low - 96 if 97 <= low <= 122 else 27 + low % (LETTERS - 27)
         self.codes = codes
         self.rows = np.full(LETTERS**3, -1, np.int32)
-        self.known = np.empty((0, DIMENSIONS), np.float32)
+        self.known = np.empty((REMEMBERED, DIMENSIONS), np.int8)
         self.used = 0
 
     def vector(self, text: str | None) -> np.ndarray | None:
@@ -50,25 +48,26 @@ class LetterSpace:
             if len(code) < 3:
                 continue
             grams, counts = np.unique((code[:-2] * LETTERS + code[1:-1]) * LETTERS + code[2:], return_counts=True)
-            part = counts.astype(np.float32) @ self._vectors(grams)
-            total = part if total is None else total + part
+            for k in range(0, len(grams), GRAMS_AT_ONCE):
+                some = slice(k, k + GRAMS_AT_ONCE)
+                part = counts[some].astype(np.float32) @ self._vectors(grams[some]).astype(np.float32)
+                total = part if total is None else total + part
         size = 0 if total is None else float(np.linalg.norm(total))
         return total / size if size else None
 
     def _vectors(self, grams: np.ndarray) -> np.ndarray:
         new = grams[self.rows[grams] < 0]
-        if len(new):
-            first, second, third = self.places
-            bound = first[new // LETTERS**2] * second[new // LETTERS % LETTERS] * third[new % LETTERS]
-            if self.used + len(new) > len(self.known):
-                grown = np.empty((2 * (self.used + len(new)), DIMENSIONS), np.float32)
-                grown[: self.used] = self.known[: self.used]
-                self.known = grown
-            self.known[self.used : self.used + len(new)] = bound
-            self.rows[new] = np.arange(self.used, self.used + len(new))
-            self.used += len(new)
+        if self.used + len(new) > REMEMBERED:
+            return self._bound(grams)
+        self.known[self.used : self.used + len(new)] = self._bound(new)
+        self.rows[new] = np.arange(self.used, self.used + len(new))
+        self.used += len(new)
         return self.known[self.rows[grams]]
 
+    def _bound(self, grams: np.ndarray) -> np.ndarray:
+        first, second, third = self.places
+        return first[grams // LETTERS**2] * second[grams // LETTERS % LETTERS] * third[grams % LETTERS]
+
 
 def language_profiles(samples: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """One prototype per language: the sum of its texts' unit vectors, less what all share.
