@@ -25,9 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of a document that is there several times, one row stays. Null texts count as empty, and
+    rows without an id stay unless another has the same text.
+    """
     copies = simhash.simhash_groups(docs).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +41,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark; all documents stay."""
+    """Replace every secret by a mark; all documents stay, null texts as empty ones."""
     ratios = secret_scan.train_string_models(secret_scan.labelled_strings(docs))
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    clean = secret_scan.find_secrets(docs, ratios, carry=others).withColumn("text", secret_scan.redacted())
+    # All other columns travel as one, so that none can clash with those of the scan.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    clean = secret_scan.find_secrets(docs.select("doc_id", "text", others), ratios, carry=("others",))
+    clean = clean.select("others.*", secret_scan.redacted().alias("text"))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
