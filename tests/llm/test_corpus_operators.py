@@ -277,6 +277,19 @@ def test_leaks_of_every_length_are_found_at_every_offset(spark):
     assert found == planted
 
 
+def test_leaks_do_not_depend_on_the_order_or_the_passes(spark, monkeypatch):
+    words = [a + b for a in WORDS for b in WORDS]
+    some = lambda k, n: random.Random(k).choices(words, k=n)
+    items = [(k, " ".join(some(k, 20 + k % 30))) for k in range(1500)]
+    texts = [" ".join([*some(5000 + k, 60), items[k * 37][1], *some(6000 + k, 60)]) for k in range(40)]
+    found = []
+    for rows, at_once in ((items, decontamination.ITEMS_AT_ONCE), (items[::-1], 400)):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+        leaks = decontamination.find_leaks(documents(spark, texts), spark.createDataFrame(rows, "item_id long, text string"))
+        found.append({(r["doc_id"], r["item_id"]) for r in leaks.collect()})
+    assert found[0] == found[1] == {(k, k * 37) for k in range(40)}
+
+
 def test_piece_counts_match_greedy_search(spark, texts):
     path = queries.tokenizer_path("word_bpe_49k.json")
     with open(path) as f:
