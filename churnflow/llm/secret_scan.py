@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,34 @@ SHORTEST = 16  # characters of a string, the = included
 PARTS = (r"[A-Za-z0-9_-]{16,}", r"[A-Za-z0-9]{16,}")
 ALPHABET = 128
 FALLBACK = 5  # weight, in counts, of a character's overall frequency
+BLOCK = 256  # entries of a list, or characters of a text, that are handled in one piece
+
+
+def _walk(entries: Column, begin: Column, add: Callable[[Column, Column], Column], kind: str) -> Column:
+    """What ``add`` finds on its way through a list, in order.
+
+    ``add`` takes where it is, a long, and an entry, and returns where it is then as ``at``
+    and an array of ``kind`` as ``found``. Adding to a long array copies it, so finds are
+    gathered block by block: the time grows with the list, not with its square.
+    """
+    none = lambda of: F.array().cast(f"array<{of}>")
+
+    def one(state: Column, entry: Column) -> Column:
+        return _with(add(state["at"], entry), lambda x: F.struct(x["at"].alias("at"), F.concat(state["found"], x["found"]).alias("found")))
+
+    def block(state: Column, number: Column) -> Column:
+        own = F.slice(entries, number * BLOCK + 1, F.lit(BLOCK))
+        walked = F.aggregate(own, F.struct(state["at"].alias("at"), none(kind).alias("found")), one)
+        return _with(walked, lambda x: F.struct(x["at"].alias("at"), F.concat(state["found"], F.array(x["found"])).alias("found")))
+
+    start = F.struct(begin.cast("long").alias("at"), none(f"array<{kind}>").alias("found"))
+    blocks = F.sequence(F.lit(0), F.floor((F.size(entries) - 1) / BLOCK).cast("int"))
+    return F.when(F.size(entries) > 0, F.aggregate(blocks, start, block, lambda s: F.flatten(s["found"]))).otherwise(none(kind))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _spans(text: Column, pattern: str, keep: Column) -> Column:
@@ -37,14 +66,12 @@ def _spans(text: Column, pattern: str, keep: Column) -> Column:
     )
     none = F.array().cast("array<bigint>")
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
+    def add(at: Column, step: Column) -> Column:
+        start = at + step["gap"]
         end = start + step["size"]
-        found = F.when(step["keep"], F.concat(state["found"], F.array(start * (1 << 32) + end))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return F.struct(end.alias("at"), F.when(step["keep"], F.array(start * (1 << 32) + end)).otherwise(none).alias("found"))
 
-    walked = F.aggregate(steps, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add, lambda s: s["found"])
-    return F.when(F.exists(keep, lambda k: k), walked).otherwise(none)
+    return F.when(F.exists(keep, lambda k: k), _with(steps, lambda x: _walk(x, F.lit(0), add, "bigint"))).otherwise(none)
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -162,17 +189,28 @@ def span_list(*kinds: str) -> Column:
 
 
 def redacted(mark: str = "[SECRET]") -> Column:
-    """The text of a row of :func:`find_secrets`, each stretch of secrets replaced by ``mark``."""
+    """The text of a row of :func:`find_secrets`, each stretch of secrets replaced by ``mark``.
+
+    What stands between secrets is taken from the text's blocks, since every look into a
+    whole text would start at its first character.
+    """
     start, end = lambda x: F.shiftright(x, 32), lambda x: x.bitwiseAND((1 << 32) - 1)
-    piece = lambda a, n: F.substring("text", (a + 1).cast("int"), n.cast("int"))
 
-    def cut(state: Column, x: Column) -> Column:
-        out = F.concat(state["out"], piece(state["at"], start(x) - state["at"]), F.lit(mark))
-        return F.struct(
-            F.greatest(state["at"], end(x)).alias("at"), F.when(start(x) >= state["at"], out).otherwise(state["out"]).alias("out")
-        )
+    def piece(blocks: Column, a: Column, b: Column) -> Column:
+        first = F.floor(a / BLOCK)
+        own = F.slice(blocks, (first + 1).cast("int"), (F.floor(b / BLOCK) - first + 1).cast("int"))
+        return F.substring(F.array_join(own, ""), (a - first * BLOCK + 1).cast("int"), (b - a).cast("int"))
+
+    def clean(given: Column) -> Column:
+        def cut(at: Column, x: Column) -> Column:
+            kept = F.when(start(x) >= at, F.array(piece(given["blocks"], at, start(x)), F.lit(mark)))
+            return F.struct(F.greatest(at, end(x)).alias("at"), F.coalesce(kept, F.array().cast("array<string>")).alias("found"))
+
+        last = F.array_max(F.transform(given["spans"], end))
+        rest = piece(given["blocks"], last, F.length("text").cast("long"))
+        return F.concat(F.array_join(_walk(given["spans"], F.lit(0), cut, "string"), ""), rest)
 
     spans = F.array_sort(F.concat(*KINDS))
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    cleaned = F.aggregate(spans, begin, cut, lambda s: F.concat(s["out"], F.substring("text", (s["at"] + 1).cast("int"), F.lit(1 << 30))))
-    return F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text"))
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    cleaned = _with(F.struct(spans.alias("spans"), blocks.alias("blocks")), clean)
+    return F.when(F.size(F.concat(*KINDS)) > 0, cleaned).otherwise(F.col("text"))

@@ -6,6 +6,7 @@ import hashlib
 import json
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -184,6 +185,21 @@ def test_keys_with_signs_are_found_whole(spark):
     assert clean == dict(enumerate([*["id [SECRET] end"] * 4, *ordinary, f"{path}[SECRET]"]))
 
 
+def test_texts_full_of_secrets_take_time_in_proportion(spark):
+    # Made-up hexadecimal keys.
+    keys = [hashlib.sha256(str(k).encode()).hexdigest()[: 16 + k % 9] for k in range(20_000)]
+    text = lambda n: "ñ🙂 " + "".join(f"{k}{' ,é'[i % 3] * (1 + i % 700 // 699 * 600)}" for i, k in enumerate(keys[:n]))
+    ratios, seconds = [0.0] * secret_scan.ALPHABET**2, []
+    for n in (200, 10_000, 20_000):
+        found = secret_scan.find_secrets(documents(spark, [text(n)]), ratios)
+        begin = time.monotonic()
+        row = found.select(secret_scan.span_list("hex").alias("spans"), secret_scan.redacted().alias("clean")).first()
+        seconds.append(time.monotonic() - begin)
+        want = [f"hex:{m.start()}:{m.end()}" for m in re.finditer("[0-9a-f]{16,}", text(n))]
+        assert row["spans"].split(",") == want and row["clean"] == re.sub("[0-9a-f]{16,}", "[SECRET]", text(n))
+    assert seconds[2] < 3 * seconds[1] + 1, seconds
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 24)).astype(np.float32)
