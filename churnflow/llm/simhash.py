@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ HASH_SEED = 42
 SLICE = 1 << 18  # shingles whose bits are counted at a time
 CELL = 8192  # fingerprints of one key that are compared in one piece
 TILE = 512
+OFTEN = 10_000  # a fingerprint is frequent if more than one document in so many has it
+COMPARISONS_PER_KEY = 1000  # comparisons that take as long as shuffling one key
 
 
 def fingerprint(text: str | None, words_per_shingle: int = 4) -> int:
@@ -84,27 +87,44 @@ def close_links(fps: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     return order[linked], order[group[linked]]
 
 
-def simhash_groups(docs: DataFrame, words_per_shingle: int = 4, radius: int = 4) -> DataFrame:
+def spare_blocks(fingerprints: int, radius: int) -> int:
+    """How many blocks of bits should agree, for the least work over so many fingerprints.
+
+    Long keys leave few fingerprints to compare with each, but there are more of them.
+    """
+
+    def work(spare: int) -> float:
+        met = fingerprints / 2 ** (64 * spare / (radius + spare))
+        return comb(radius + spare, spare) * (COMPARISONS_PER_KEY + met)
+
+    return min(range(1, 6), key=work)
+
+
+def block_masks(radius: int, spare: int) -> list[int]:
+    """Signed 64-bit masks, one for each choice of ``spare`` of ``radius + spare`` blocks."""
+    cuts = [round(64 * i / (radius + spare)) for i in range(radius + spare + 1)]
+    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    return [m - (m >> 63 << 64) for m in map(sum, combinations(blocks, spare))]
+
+
+def simhash_groups(docs: DataFrame, words_per_shingle: int = 4, radius: int = 4, spare: int | None = None) -> DataFrame:
     """Groups of documents linked by fingerprints at most ``radius`` bits apart.
 
     Documents with equal fingerprints count as one. Two fingerprints within the radius
-    agree on at least one of ``radius + 1`` blocks of bits, so only fingerprints that
-    share a block are brought together, and every link is found. A block value that
-    very many share is dealt out in pairs of parts.
+    agree on at least ``spare`` of ``radius + spare`` blocks of bits, so only fingerprints
+    that share so many blocks are brought together, and every link is found. The more
+    documents there are, the more blocks must agree. Blocks that very many share are
+    dealt out in pairs of parts.
 
     Returns one row per document: ``doc_id``, ``fp`` (long) and ``component_id``, the
     smallest id reachable over links, its own included. Rows without an id are left
     out; null and empty texts share fingerprint 0; repeated rows stay repeated.
     """
     marked = materialize(fingerprints(docs.where(F.col("doc_id").isNotNull()), words_per_shingle))
-    members = marked.groupBy("fp").agg(F.min("doc_id").alias("node"))
-    cuts = [round(64 * i / (radius + 1)) for i in range(radius + 2)]
-    blocks = F.array(
-        *[
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fp", a).bitwiseAND((1 << (b - a)) - 1).alias("value"))
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
-        ]
-    )
+    total = marked.count()
+    members = marked.groupBy("fp").agg(F.min("doc_id").alias("node"), (F.count("*") * OFTEN > total).alias("often"))
+    masks = block_masks(radius, spare or spare_blocks(total, radius))
+    blocks = F.array(*[F.struct(F.lit(i).alias("block"), F.col("fp").bitwiseAND(F.lit(m)).alias("value")) for i, m in enumerate(masks)])
     keyed = members.select("node", "fp", F.explode(blocks).alias("key")).select("key.*", "node", "fp")
     sizes = keyed.groupBy("block", "value").agg(F.ceil(F.count("*") / F.lit(CELL)).cast("int").alias("parts"))
     keyed = keyed.join(sizes, ["block", "value"]).withColumn("part", F.pmod(F.xxhash64("fp"), "parts").cast("int"))
@@ -126,6 +146,9 @@ def simhash_groups(docs: DataFrame, words_per_shingle: int = 4, radius: int = 4)
     links = cells.select("nodes", "fps").mapInArrow(compare, "a long, b long")
     groups = connected_components(links)
     members = members.join(groups, members["node"] == groups["node"], "left").select(
-        "fp", F.coalesce("component", members["node"]).alias("component_id")
+        "fp", "often", F.coalesce("component", members["node"]).alias("component_id")
     )
-    return marked.join(members, "fp").select("doc_id", "fp", "component_id")
+    # Fewer than OFTEN fingerprints are that frequent; the many rows of each stay where they are.
+    often, others = F.broadcast(members.where("often")), members.where("not often")
+    found = marked.join(often, "fp").unionByName(marked.join(often, "fp", "left_anti").join(others, "fp"))
+    return found.select("doc_id", "fp", "component_id")
