@@ -20,6 +20,8 @@ REACH = 11  # starts among which a window's landmark is chosen
 SHORTEST = 2 * MARGIN + REACH + PHRASE + ROUNDS[-1][1] - 2
 WORDS_AT_ONCE = 1 << 20
 BYTES_PER_BUCKET = 8 << 20
+CROWDED = 1 << 18  # different windows from which on a landmark's are dealt out
+MOST_CROWDED = 1 << 21  # such landmarks at most, so that every task can know them
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -103,12 +105,66 @@ def _later_copies(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
     return later
 
 
-def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
+def _long_texts(batches, window: int):
+    """Ids and words of documents with a window or more, about a million words at once."""
+    for ids, texts in rows_of(batches, "doc_id", "text"):
+        some, held, total = [], [], 0
+        for doc_id, text in zip(ids, texts):
+            words = text.encode("utf-8", "surrogatepass").split()
+            if len(words) >= window:
+                some.append(doc_id)
+                held.append(words)
+                total += len(words)
+            if total >= WORDS_AT_ONCE:
+                yield some, held
+                some, held, total = [], [], 0
+        if some:
+            yield some, held
+
+
+def _windows(ids: list[int], texts: list[list[bytes]], window: int) -> tuple[np.ndarray, ...]:
+    """Document, place, landmark and name of every window, and whether a smaller document of these has it."""
+    lengths = np.array([len(t) for t in texts])
+    words = np.fromiter((xxh64_intdigest(w) for t in texts for w in t), np.uint64, lengths.sum())
+    landmarks, names = window_names(words, window)
+    ends = np.cumsum(lengths)
+    first = np.concatenate([np.arange(e - n, e - window + 1) for e, n in zip(ends, lengths)])
+    counts = lengths - window + 1
+    owners, places = np.repeat(np.array(ids), counts), np.concatenate([np.arange(c) for c in counts])
+    return owners, places, landmarks[first], names[first], _later_copies(names[first], owners)
+
+
+def crowded_landmarks(rows: DataFrame, window: int, size: int, crowded: int = CROWDED) -> np.ndarray:
+    """Landmarks of at least ``crowded`` windows, such as those in a phrase that many documents share.
+
+    ``size`` is the number of bytes in all texts. A task leaves out landmarks that are
+    rare among its windows. What it leaves out is in proportion to its words, so all
+    tasks together leave out less than half of ``crowded`` and no such landmark is missed.
+    """
+    crowded = max(crowded, size // MOST_CROWDED)
+
+    def count(batches):
+        for ids, texts in _long_texts(batches, window):
+            _, _, landmarks, _, later = _windows(ids, texts, window)
+            found, windows = np.unique(landmarks[~later], return_counts=True)
+            often = windows > sum(map(len, texts)) * crowded / size
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[often].view(np.int64)), pa.array(windows[often])], ["landmark", "windows"]
+            )
+
+    counts = rows.mapInArrow(count, "landmark long, windows long").groupBy("landmark").agg(F.sum("windows").alias("windows"))
+    found = counts.where(F.col("windows") >= crowded / 2).select("landmark").toArrow().column(0)
+    return found.to_numpy().view(np.uint64)
+
+
+def repeated_spans(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -> DataFrame:
     """Stretches of words that also occur in a document with a smaller id.
 
     A window's landmark decides which task compares it, by a hash of all its words.
     Each task first settles repeats among its own documents and passes on only the
     smallest document's, so a passage in a third of all documents stays a small group.
+    A short phrase in a third of all documents is the landmark of many different
+    windows; those of a landmark with ``crowded`` or more are dealt out by their own hash.
 
     Returns ``doc_id, spans``; a span is ``first_word * 2**32 + number_of_words``.
     """
@@ -118,23 +174,18 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // BYTES_PER_BUCKET)
 
+    often = crowded_landmarks(rows, window, size, crowded) if size else np.empty(0, np.uint64)
+
     def note(ids, texts):
         """Windows of some documents: those settled here, and the others by bucket."""
-        lengths = np.array([len(t) for t in texts])
-        words = np.fromiter((xxh64_intdigest(w) for t in texts for w in t), np.uint64, lengths.sum())
-        landmarks, names = window_names(words, window)
-        ends = np.cumsum(lengths)
-        first = np.concatenate([np.arange(e - n, e - window + 1) for e, n in zip(ends, lengths)])
-        counts = lengths - window + 1
-        places = np.concatenate([np.arange(c) for c in counts])
-        owners, landmarks, names = np.repeat(np.array(ids), counts), landmarks[first], names[first]
-        later = _later_copies(names, owners)
+        owners, places, landmarks, names, later = _windows(ids, texts, window)
         heads, sizes = _spans(owners[later], places[later])
         if len(heads):
             yield -1 - int(ids[0]) % buckets, owners[later][heads], places[later][heads], sizes, None, None
         owners, places, landmarks, names = (x[~later] for x in (owners, places, landmarks, names))
-        heads, sizes = _spans(owners, places, landmarks)
-        home = (landmarks[heads] % np.uint64(buckets)).astype(np.int64)
+        dealt_by = np.where(np.isin(landmarks, often), names, landmarks)
+        heads, sizes = _spans(owners, places, landmarks, dealt_by)
+        home = (dealt_by[heads] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(home, kind="stable")
         moved = np.argsort(np.repeat(home, sizes), kind="stable")
         names, heads, sizes, home = names[moved], heads[order], sizes[order], home[order]
@@ -145,19 +196,8 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
             yield int(home[a]), owners[at], places[at], sizes[a:b], landmarks[at], names[upto[a] : upto[b]]
 
     def scan(batches):
-        for ids, texts in rows_of(batches, "doc_id", "text"):
-            some, held, total = [], [], 0
-            for k, (doc_id, text) in enumerate(zip(ids, texts)):
-                words = text.encode("utf-8", "surrogatepass").split()
-                if len(words) >= window:
-                    some.append(doc_id)
-                    held.append(words)
-                    total += len(words)
-                if some and (total >= WORDS_AT_ONCE or k == len(ids) - 1):
-                    yield _packed(note(some, held))
-                    some, held, total = [], [], 0
-            if some:
-                yield _packed(note(some, held))
+        for ids, texts in _long_texts(batches, window):
+            yield _packed(note(ids, texts))
 
     def settle(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
@@ -197,7 +237,7 @@ def _packed(entries) -> pa.RecordBatch:
     )
 
 
-def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -> DataFrame:
     """Documents without the words of any window that starts in a smaller document too.
 
     Words are what ASCII white space separates. Windows are judged on the documents as
@@ -207,7 +247,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Returns ``doc_id, n_words, n_removed, text`` (the kept words, one space between).
     """
-    spans = repeated_spans(docs, window)
+    spans = repeated_spans(docs, window, crowded)
 
     def cut(batches):
         for ids, texts, found in rows_of(batches, "doc_id", "text", "spans"):
