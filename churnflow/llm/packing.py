@@ -9,6 +9,7 @@ from array import array
 from bisect import bisect_left, insort
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,30 +75,35 @@ def text_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False
+) -> DataFrame:
     """Documents as token pieces of at most ``capacity``, each document closed by ``end_id``.
 
     Only longer documents are cut; all their pieces but the first are full. Returns
-    ``doc_id, piece, start, length, ids_crc32``.
+    ``doc_id, piece, start, length, ids_crc32`` and, if wanted, the token ``ids``.
     """
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, end = text_encoder(tokenizer_file), array("I", [end_id]).tobytes()
         for ids, texts in rows_of(batches, "doc_id", "text"):
-            rows = []
+            rows, kept = [], []
             for doc_id, data in zip(ids, map(encoder.encode, texts)):
                 data += end
+                if keep_ids:
+                    kept.append(data)
                 n = len(data) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((doc_id, k, a, b - a, zlib.crc32(data[4 * a : 4 * b])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+            if keep_ids:
+                ends = np.cumsum([0, *columns[3].to_pylist()], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(kept), np.int32)))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if keep_ids else "")
     return id_and_text(docs).mapInArrow(run, schema)
 
 
@@ -202,12 +208,14 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 1024) -> DataFr
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False
+) -> DataFrame:
     """Tokenize whole documents and pack them into sequences of at most ``capacity`` tokens.
 
     Null and empty texts are one end token. Repeated rows are packed each on its own;
     an empty table gives an empty result. Returns ``doc_id, piece, start, length,
-    ids_crc32, sequence_id, offset``.
+    ids_crc32, sequence_id, offset``; with ``keep_ids`` also ``ids``, the piece's tokens.
     """
-    pieces = materialize(token_pieces(docs, tokenizer_file, capacity, end_id))
+    pieces = materialize(token_pieces(docs, tokenizer_file, capacity, end_id, keep_ids))
     return pack(docs.sparkSession, pieces, capacity)

@@ -8,7 +8,7 @@ import random
 import re
 import time
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -59,8 +59,9 @@ def test_components_reach_the_smallest_node(spark):
     assert connected_components(links.limit(0)).count() == 0
 
 
-def test_simhash_groups_match_all_pairs(spark, texts):
-    rows = simhash.simhash_groups(documents(spark, texts)).collect()
+@pytest.mark.parametrize("spare", [None, 2, 4])
+def test_simhash_groups_match_all_pairs(spark, texts, spare):
+    rows = simhash.simhash_groups(documents(spark, texts), spare=spare).collect()
     fps = {r["doc_id"]: r["fp"] % 2**64 for r in rows}
     assert fps == {i: simhash.fingerprint(t) for i, t in enumerate(texts)}
     group = dict(zip(fps, fps))
@@ -74,6 +75,17 @@ def test_simhash_groups_match_all_pairs(spark, texts):
     assert simhash.simhash_groups(documents(spark, [])).count() == 0
 
 
+def test_close_fingerprints_agree_on_a_block_key():
+    rng = random.Random(8)
+    for spare in (1, 2, 3, 4, 5):
+        masks = simhash.block_masks(4, spare)
+        assert all(-(2**63) <= m < 2**63 for m in masks)
+        for _ in range(200):
+            changed = sum(1 << k for k in rng.sample(range(64), 4))
+            assert any(m & changed == 0 for m in masks)
+    assert simhash.spare_blocks(1_000_000, 4) == 1 < simhash.spare_blocks(1_000_000_000, 4)
+
+
 def test_close_links_connect_what_is_close():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 2**63, 40, dtype=np.uint64)
@@ -90,12 +102,12 @@ def test_spark_and_python_hash_shingles_alike(spark):
 def test_packing_round_trip(spark, texts):
     path = queries.tokenizer_path("byte_bpe_50k.json")
     encoder = packing.TextEncoder(path)
-    rows = packing.pack_documents(documents(spark, texts), path).collect()
+    rows = packing.pack_documents(documents(spark, texts), path, keep_ids=True).collect()
     ids = {i: [*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
     pieces, places = defaultdict(list), defaultdict(list)
     for r in rows:
         part = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
-        assert r["ids_crc32"] == zlib.crc32(np.array(part, "<u4").tobytes())
+        assert r["ids"] == part and r["ids_crc32"] == zlib.crc32(np.array(part, "<u4").tobytes())
         pieces[r["doc_id"]].append((r["piece"], r["start"], r["length"]))
         places[r["sequence_id"]].append((r["offset"], r["length"]))
     for i, own in ids.items():
@@ -123,13 +135,15 @@ def test_bins_hold_every_item_once():
             assert [o for o, _ in own] == np.cumsum([0, *(n for _, n in own[:-1])]).tolist() and sum(own[-1]) <= 60
 
 
-def test_repeats_match_brute_force(spark, texts):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 8])
+def test_repeats_match_brute_force(spark, texts, crowded, monkeypatch):
+    monkeypatch.setattr(repeats, "BYTES_PER_BUCKET", 2000)
     split = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     first: dict[tuple, int] = {}
     for i, words in enumerate(split):
         for k in range(len(words) - 49):
             first.setdefault(tuple(words[k : k + 50]), i)
-    rows = {r["doc_id"]: r for r in repeats.without_repeats(documents(spark, texts)).collect()}
+    rows = {r["doc_id"]: r for r in repeats.without_repeats(documents(spark, texts), crowded=crowded).collect()}
     assert len(rows) == len(texts)
     for i, words in enumerate(split):
         gone = {k + j for k in range(len(words) - 49) if first[tuple(words[k : k + 50])] < i for j in range(50)}
@@ -138,6 +152,20 @@ def test_repeats_match_brute_force(spark, texts):
     assert repeats.without_repeats(documents(spark, [])).count() == 0
 
 
+def test_groups_of_a_common_phrase_stay_bounded(spark):
+    phrase = prose(1, 24)
+    for n in (100, 400):
+        docs = [f"{prose(1000 + k, 60)} {phrase} {prose(5000 + k, 60)}" for k in range(n)]
+        rows = documents(spark, docs)
+        crowded = repeats.crowded_landmarks(rows, 50, sum(map(len, docs)), 300)
+        counts = Counter()
+        for text in docs:
+            words = np.array([repeats.xxh64_intdigest(w) for w in text.encode().split()], np.uint64)
+            counts.update(repeats.window_names(words, 50)[0].tolist())
+        assert counts.most_common(1)[0][1] > 2 * n
+        assert max(c for landmark, c in counts.items() if landmark not in set(crowded.tolist())) < 300
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns, some holding control strings of this and other templates.
     turns = [
