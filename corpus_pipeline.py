@@ -51,8 +51,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Tokenize what is left and pack it into sequences of 1,024 tokens.
+
+    Each row is a piece of a document with its token ids; the ids of a sequence's pieces,
+    in order of their offsets, are the sequence.
+    """
+    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
