@@ -138,3 +138,9 @@ def test_winner_spec_round_trip_keeps_types(spark):
     back = json.loads(json.dumps({"kind": spec.kind, "params": spec.params}))
     est = tr.LearnerSpec(back["kind"], back["params"]).estimator()
     assert est.getFeatureSubsetStrategy() == "0.5" and est.getNumTrees() == 50
+
+
+def test_tasks_of_a_fit_stay_few(spark):
+    from churnflow.operators import training
+
+    assert [training.training_partitions(spark.range(n)) for n in (10, 100_000, 3_000_000)] == [1, 6, training.MOST_TASKS]
