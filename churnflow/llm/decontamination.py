@@ -19,9 +19,8 @@ ITEMS_AT_ONCE = 10_000  # benchmark items that are searched for in one pass over
 SPANS = (16, 24, 32, 48, 64)  # words of the passages that are compared, a quarter of a passage apart
 FIT_SPAN = 32  # words of the passages that the topics are fitted on
 TOPICS = 96
-SAMPLED_DOCUMENTS = 4_000  # about so many, drawn by a hash, are used to fit the topics
-SAMPLE_TASKS = 8
-WORDS_AT_ONCE = 4_096  # of the vocabulary, whose vectors are summed in one piece
+PASSAGES_AT_ONCE = 256  # of one text, whose words are summed together
+WORDS_AT_ONCE = 256  # of the vocabulary, whose vectors are summed in one piece
 LEAST_COSINE = 0.3  # between a passage and an item, to be checked word by word
 LEAST_HELD = 0.42  # of an item's topics that such a passage must hold
 PRODUCTS_AT_ONCE = 1 << 20
@@ -83,93 +82,111 @@ def is_leak(item: list[bytes], passage: list[bytes]) -> tuple[bool, float]:
     return share >= 0.8 or share >= LEAST_SHARE and lcs_length(answer, passage) >= len(answer) / 2, share
 
 
-def count_documents(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
-    """In how many documents each word of the vocabulary occurs, and how many there are."""
-    place = vocabulary.place
+def known_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per document, its known words in order and where its passages begin among them, stored."""
 
     def run(batches):
-        seen, known = np.zeros(len(place) + 1, np.int64), place.keys()
         for (texts,) in rows_of(batches, "text"):
+            places, starts = [], []
             for text in texts:
-                found = known & set(words_of(text))
-                seen[np.fromiter(map(place.__getitem__, found), np.int64, len(found))] += 1
-            seen[-1] += len(texts)
-        at = np.nonzero(seen)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["place", "n"])
+                at, known = vocabulary.known(words_of(text))
+                places.append(known.tobytes())
+                starts.append(np.flatnonzero(np.diff(at // FIT_SPAN, prepend=-1)).astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in (places, starts)], ["places", "starts"])
 
-    counts = np.zeros(len(place) + 1, np.int64)
-    for r in docs.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
-        counts[r["place"]] = r["n"]
-    return counts[:-1], int(counts[-1])
+    return materialize(docs.select("text").mapInArrow(run, "places binary, starts binary"))
 
 
-def partial_product(passages: list, weights: np.ndarray, thin: np.ndarray) -> np.ndarray:
-    """Some rows' part of the matrix's transpose times the matrix times a thin one."""
-    total = np.zeros_like(thin)
-    for places in map(np.asarray, passages):
-        if len(places):
-            own = weights[places]
-            np.add.at(total, places, own * ((thin[places] * own).sum(axis=0) / (own**2).sum()))
-    return total
+def count_documents(texts: DataFrame, size: int) -> tuple[np.ndarray, int, int]:
+    """In how many documents each of ``size`` known words occurs, and how many documents
+    and passages there are."""
+
+    def run(batches):
+        seen = np.zeros(size + 2, np.int64)
+        for places, starts in rows_of(batches, "places", "starts"):
+            for some in places:
+                seen[np.unique(np.frombuffer(some, np.int32))] += 1
+            seen[size:] += len(places), sum(map(len, starts)) // 4
+        at = np.nonzero(seen)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["place", "n"])
 
+    counts = np.zeros(size + 2, np.int64)
+    for r in texts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        counts[r["place"]] = r["n"]
+    return counts[:size], int(counts[size]), int(counts[size + 1])
+
+
+def joined_passages(texts):
+    """Known words and passage starts of texts, several short ones together, long ones in parts."""
+    some, cuts, total = [], [], 0
+    for places, starts in texts:
+        for k in range(0, len(starts), PASSAGES_AT_ONCE):
+            end = starts[k + PASSAGES_AT_ONCE] if k + PASSAGES_AT_ONCE < len(starts) else len(places)
+            some.append(places[starts[k] : end])
+            cuts.append(starts[k : k + PASSAGES_AT_ONCE] - starts[k] + total)
+            total += len(some[-1])
+            if total >= TEXT_AT_ONCE:
+                yield np.concatenate(some), np.concatenate(cuts)
+                some, cuts, total = [], [], 0
+    if total:
+        yield np.concatenate(some), np.concatenate(cuts)
 
-def sampled_passages(docs: DataFrame, vocabulary: Vocabulary, documents: int, seed: int) -> DataFrame:
-    """Known words of the passages in a bounded sample of documents, stored in a few parts."""
-    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20))
-    sample = docs.where(drawn < int((1 << 20) * min(1, SAMPLED_DOCUMENTS / max(1, documents))))
 
-    def passages(batches):
-        for (texts,) in rows_of(batches, "text"):
-            found = []
-            for text in texts:
-                words = words_of(text)
-                at, places = vocabulary.known(words)
-                cuts = np.searchsorted(at, np.arange(0, len(words) + FIT_SPAN, FIT_SPAN))
-                found += [places[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["places"])
+def product(texts, weights: np.ndarray, thin: np.ndarray) -> np.ndarray:
+    """Some passages' part of the matrix's transpose times the matrix times a thin one.
 
-    return materialize(sample.select("text").mapInArrow(passages, "places array<int>").repartition(SAMPLE_TASKS))
+    Rows of the matrix are passages of length one.
+    """
+    total, weighted = np.zeros_like(thin), thin * weights[:, None]
+    for places, starts in joined_passages(texts):
+        ends = np.append(starts[1:], len(places))
+        sums = running_sums(weighted, places)
+        passages = (sums[ends] - sums[starts]) / np.add.reduceat(weights[places] ** 2, starts)[:, None]
+        order = np.argsort(places, kind="stable")
+        first = np.flatnonzero(np.diff(places[order], prepend=-1))
+        sums = running_sums(passages, np.repeat(np.arange(len(starts)), ends - starts)[order])
+        found = places[order[first]]
+        total[found] += (sums[np.append(first[1:], len(places))] - sums[first]) * weights[found, None]
+    return total
 
 
-def fit_topics(docs: DataFrame, vocabulary: Vocabulary, items: list[Item], documents: int, rounds: int = 2, seed: int = 3) -> np.ndarray:
+def fit_topics(texts: DataFrame, passages: int, vocabulary: Vocabulary, items: list[Item], rounds: int = 2, seed: int = 3) -> np.ndarray:
     """Main directions of the passages' weighted word counts, by a randomised SVD.
 
-    Passages of a bounded sample of documents, and the benchmark's own items, are the
-    rows of a matrix that stays spread over tasks; all items together count as much as
-    all passages. Each round multiplies the matrix and its transpose with a thin random
-    matrix. Tasks sum the partial products by blocks of words, so the driver receives one
-    vector per word, whatever the number of tasks, and makes them orthogonal. Returns a
-    vector per word, its weight included.
+    The passages of all documents, and the benchmark's own items, are the rows of a matrix
+    that stays spread over tasks; all items together count as much as all passages. Each
+    round multiplies the matrix and its transpose with a thin random matrix. Tasks sum the
+    partial products by blocks of words, so the driver receives one vector per word,
+    whatever the number of tasks, and makes them orthogonal. Returns a vector per word, its
+    weight included.
     """
-    rows = sampled_passages(docs, vocabulary, documents, seed)
-    passages = max(1, rows.count())
-    weights = vocabulary.weights[:, None]
-    known = [vocabulary.known(words)[1] for _, words in items]
+    weights = vocabulary.weights
+    known = [(vocabulary.known(words)[1], np.zeros(1, np.int32)) for _, words in items]
     basis = np.random.default_rng(seed).normal(size=(len(weights), TOPICS + 8)).astype(np.float32)
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part, np.float32).astype(np.float64) for part in table["part"].to_pylist())
+        total = sum(np.frombuffer(part.as_py(), np.float32).astype(np.float64) for part in table["part"])
         return pa.table({"first": table["first"][:1], "part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     for _ in range(rounds):
-        thin = docs.sparkSession.sparkContext.broadcast(basis)
+        thin = texts.sparkSession.sparkContext.broadcast(basis)
 
         def multiply(batches, thin=thin):
-            total = np.zeros_like(thin.value)
-            for (some,) in rows_of(batches, "places"):
-                total += partial_product(some, weights, thin.value)
+            numbers = lambda part: np.frombuffer(part, np.int32)
+            stored = ((numbers(p), numbers(s)) for columns in rows_of(batches, "places", "starts") for p, s in zip(*columns))
+            total = product(stored, weights, thin.value)
             for at in range(0, len(total), WORDS_AT_ONCE):
                 part = total[at : at + WORDS_AT_ONCE].tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([part], pa.binary())], ["first", "part"])
 
-        total = partial_product(known, weights, basis) / max(1, len(items))
-        parts = rows.mapInArrow(multiply, "first long, part binary").groupBy("first").applyInArrow(add, "first long, part binary")
+        total = product(known, weights, basis) / max(1, len(items))
+        parts = texts.mapInArrow(multiply, "first long, part binary").groupBy("first").applyInArrow(add, "first long, part binary")
         for r in parts.toLocalIterator():
             part = np.frombuffer(r["part"], np.float32).reshape(-1, basis.shape[1])
-            total[r["first"] : r["first"] + len(part)] += part / passages
+            total[r["first"] : r["first"] + len(part)] += part / max(1, passages)
         basis = np.linalg.qr(total)[0].astype(np.float32)
         thin.unpersist()
-    return basis[:, :TOPICS] * weights
+    return basis[:, :TOPICS] * weights[:, None]
 
 
 def running_sums(vectors: np.ndarray, places: np.ndarray, block: int = 16) -> np.ndarray:
@@ -313,8 +330,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not items:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, cosine double, overlap double")
     vocabulary = Vocabulary(items)
-    seen, documents = count_documents(docs, vocabulary)
+    texts = known_words(docs, vocabulary)
+    seen, documents, passages = count_documents(texts, len(vocabulary.place))
     vocabulary.weigh(seen, documents)
-    topics = fit_topics(docs, vocabulary, items, documents)
+    topics = fit_topics(texts, passages, vocabulary, items)
     passes = [search_items(docs, items[at : at + ITEMS_AT_ONCE], vocabulary, topics) for at in range(0, len(items), ITEMS_AT_ONCE)]
     return reduce(DataFrame.union, passes)

@@ -293,6 +293,34 @@ def test_leaks_and_paraphrases_are_found(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_topics_are_fitted_on_the_passages_of_all_documents(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(rng.choices([*words, "unknown"], k=rng.choice([0, 5, 40, 90]))) for _ in range(6000)]
+    items = [(k, [w.encode() for w in rng.choices(words, k=30)]) for k in range(40)]
+    vocabulary = decontamination.Vocabulary(items)
+    stored = decontamination.known_words(documents(spark, texts), vocabulary)
+    seen, held, passages = decontamination.count_documents(stored, len(vocabulary.place))
+    vocabulary.weigh(seen, held)
+
+    def matrix(rows):
+        counts = np.zeros((len(rows), len(vocabulary.place)))
+        for row, some in zip(counts, rows):
+            np.add.at(row, some, vocabulary.weights[some])
+        return counts / np.sqrt([(vocabulary.weights[some] ** 2).sum() for some in rows])[:, None]
+
+    split = [decontamination.words_of(t) for t in texts]
+    span = decontamination.FIT_SPAN
+    rows = [vocabulary.known(w[k : k + span])[1] for w in split for k in range(0, len(w), span)]
+    a, b = matrix([r for r in rows if len(r)]), matrix([vocabulary.known(w)[1] for _, w in items])
+    assert (held, passages) == (6000, len(a))
+    basis = np.random.default_rng(3).normal(size=(len(vocabulary.place), decontamination.TOPICS + 8))
+    for _ in range(2):
+        basis = np.linalg.qr(a.T @ (a @ basis) / len(a) + b.T @ (b @ basis) / len(b))[0]
+    wanted = basis[:, : decontamination.TOPICS] * vocabulary.weights[:, None]
+    assert np.allclose(decontamination.fit_topics(stored, passages, vocabulary, items), wanted, atol=1e-2)
+
+
 @pytest.mark.parametrize("every", [3, 1])
 def test_leaks_held_by_many_documents_are_found(spark, every):
     other = lambda k, n: " ".join(random.Random(k).choices([f"w{i}" for i in range(400)], k=n))
