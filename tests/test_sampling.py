@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from compare import diff, rows_of, same_rows
 from source_views import duck
@@ -57,6 +58,31 @@ def test_cells_stay_small_however_many_points(spark):
     assert max(largest) <= neighbours.PER_CELL
 
 
+def test_neighbours_on_a_grid(spark):
+    """Equal distances and copies everywhere, in several regions: the smaller key comes first."""
+    at = np.random.default_rng(5).integers(0, 12, (5_000, 3)).astype(float)
+    df = spark.createDataFrame([(i, at[i].tolist()) for i in range(len(at))], "id long, features array<double>")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in rows_of(neighbours.nearest_neighbours(df, ["id"], 5))}
+    assert len(got) == 5 * len(at)
+    for i in range(0, len(at), 7):
+        far = np.sqrt(((at - at[i]) ** 2).sum(axis=1))
+        far[i] = np.inf
+        want = np.argsort(far, kind="stable")[:5]
+        assert [got[i, rank] for rank in range(1, 6)] == [(j, far[j]) for j in want]
+
+
+def test_more_points_take_no_more_passes(spark):
+    context, jobs = spark.sparkContext, []
+    for n in (3_000, 200_000):
+        points = spark.range(n).select("id", F.array(F.rand(1) * 1e5, F.rand(2) * 1e5).alias("features")).persist()
+        context.setJobGroup(f"neighbours-{n}", "")
+        assert neighbours.nearest_neighbours(points, ["id"], 5).count() == 5 * n
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"neighbours-{n}")))
+        points.unpersist()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 2
+
+
 @pytest.mark.parametrize("n,sizes", [(11, (6, 2, 3)), (10_000, (6000, 2000, 2000))])
 def test_three_way_sizes(spark, n, sizes):
     df = spark.range(n).select(F.col("id").alias("RowNumber"), (F.col("id") * 7).alias("CustomerId"))
