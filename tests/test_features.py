@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnflow.operators import features as fx
 from churnflow.operators.ordering import exact_quantiles, rank_rows
 from churnflow.plans import features
+from churnflow.session import checkpointed
 
 CASES = [
     ("ratio_feature", features.ratio_feature, features.RATIO_FEATURE_SQL),
@@ -114,3 +115,17 @@ def test_quantiles_equal_percentile_to_the_last_bit(spark, sf001):
     probs = [0.0, 0.1, 0.25, 1 / 3, 0.5, 0.75, 0.9, 1.0]
     direct = clean.agg(*[F.percentile(c, probs).alias(c) for c in cols]).first().asDict()
     assert exact_quantiles(clean, cols, probs) == direct
+
+
+def test_checkpoints_compute_rows_once_and_keep_none_in_memory(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    stored = checkpointed(spark.range(1_000).mapInArrow(count, "id long"))
+    assert stored.count() == seen.value == 1_000
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= cached
