@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ SPANS = (16, 24, 32, 48, 64)  # words of the passages that are compared, a quart
 FIT_SPAN = 32  # words of the passages that the topics are fitted on
 TOPICS = 96
 PASSAGES_AT_ONCE = 256  # of one text, whose words are summed together
+COMMON_WORDS = 128  # of the vocabulary, that are counted in a dense matrix
 WORDS_AT_ONCE = 256  # of the vocabulary, whose vectors are summed in one piece
 LEAST_COSINE = 0.3  # between a passage and an item, to be checked word by word
 LEAST_HELD = 0.42  # of an item's topics that such a passage must hold
@@ -82,16 +83,35 @@ def is_leak(item: list[bytes], passage: list[bytes]) -> tuple[bool, float]:
     return share >= 0.8 or share >= LEAST_SHARE and lcs_length(answer, passage) >= len(answer) / 2, share
 
 
+def texts_together(texts: list[str | None]):
+    """Places and words of texts, several short ones together."""
+    some, total = [], 0
+    for k, text in enumerate(texts):
+        some.append((k, words_of(text)))
+        total += len(some[-1][1])
+        if total >= TEXT_AT_ONCE:
+            yield some
+            some, total = [], 0
+    if some:
+        yield some
+
+
 def known_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document, its known words in order and where its passages begin among them, stored."""
 
     def run(batches):
         for (texts,) in rows_of(batches, "text"):
             places, starts = [], []
-            for text in texts:
-                at, known = vocabulary.known(words_of(text))
-                places.append(known.tobytes())
-                starts.append(np.flatnonzero(np.diff(at // FIT_SPAN, prepend=-1)).astype(np.int32).tobytes())
+            for some in texts_together(texts):
+                at, known = vocabulary.known([w for _, words in some for w in words])
+                ends = np.cumsum([0] + [len(words) for _, words in some])
+                cuts = np.searchsorted(at, ends)
+                owners = np.repeat(np.arange(len(some)), np.diff(cuts))
+                passages = (at - ends[owners]) // FIT_SPAN
+                first = np.flatnonzero((np.diff(passages, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0))
+                inside = (first - cuts[owners[first]]).astype(np.int32)
+                places += [known[a:b].tobytes() for a, b in pairwise(cuts.tolist())]
+                starts += [inside[a:b].tobytes() for a, b in pairwise(np.searchsorted(first, cuts).tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in (places, starts)], ["places", "starts"])
 
     return materialize(docs.select("text").mapInArrow(run, "places binary, starts binary"))
@@ -135,18 +155,30 @@ def joined_passages(texts):
 def product(texts, weights: np.ndarray, thin: np.ndarray) -> np.ndarray:
     """Some passages' part of the matrix's transpose times the matrix times a thin one.
 
-    Rows of the matrix are passages of length one.
+    Rows of the matrix are passages of length one. The most common words, which make up most
+    of every text, are counted in a small dense matrix; the others are summed one by one.
     """
     total, weighted = np.zeros_like(thin), thin * weights[:, None]
+    common = np.argsort(weights, kind="stable")[:COMMON_WORDS]  # the least weights
+    rank = np.full(len(weights), -1)
+    rank[common] = np.arange(len(common))
     for places, starts in joined_passages(texts):
-        ends = np.append(starts[1:], len(places))
-        sums = running_sums(weighted, places)
-        passages = (sums[ends] - sums[starts]) / np.add.reduceat(weights[places] ** 2, starts)[:, None]
-        order = np.argsort(places, kind="stable")
-        first = np.flatnonzero(np.diff(places[order], prepend=-1))
-        sums = running_sums(passages, np.repeat(np.arange(len(starts)), ends - starts)[order])
-        found = places[order[first]]
-        total[found] += (sums[np.append(first[1:], len(places))] - sums[first]) * weights[found, None]
+        owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(places)))
+        ranks = rank[places]
+        often = ranks >= 0
+        counts = np.bincount(owners[often] * len(common) + ranks[often], minlength=len(starts) * len(common))
+        counts = counts.reshape(len(starts), -1).astype(np.float32)
+        rare, rare_owners = places[~often], owners[~often]
+        cuts = np.searchsorted(rare_owners, np.arange(len(starts) + 1))
+        sums = running_sums(weighted, rare)
+        passages = counts @ weighted[common] + (sums[cuts[1:]] - sums[cuts[:-1]])
+        passages /= np.add.reduceat(weights[places] ** 2, starts)[:, None]
+        total[common] += (counts.T @ passages) * weights[common, None]
+        order = np.argsort(rare, kind="stable")
+        first = np.flatnonzero(np.diff(rare[order], prepend=-1))
+        sums = running_sums(passages, rare_owners[order])
+        found = rare[order[first]]
+        total[found] += (sums[np.append(first[1:], len(rare))] - sums[first]) * weights[found, None]
     return total
 
 
@@ -214,9 +246,11 @@ class ItemSearch:
 
     def __init__(self, items: list[Item], vocabulary: Vocabulary, topics: np.ndarray):
         self.items, self.vocabulary, self.topics = items, vocabulary, topics
-        self.counts = [Counter(words) for _, words in items]
-        self.parts = [(i, at) for i, (_, words) in enumerate(items) for at in parts_of(len(words))]
-        pieces = [items[i][1][at : at + SPANS[-1]] for i, at in self.parts]
+        self.wanted = np.concatenate([vocabulary.known(words)[1] for _, words in items]).astype(np.int64)
+        self.ends = np.cumsum([len(words) for _, words in items])
+        self.begins = np.append(0, self.ends[:-1])
+        self.parts = np.array([(i, at) for i, (_, words) in enumerate(items) for at in parts_of(len(words))])
+        pieces = [items[i][1][at : at + SPANS[-1]] for i, at in self.parts.tolist()]
         vectors = np.stack([topics[vocabulary.known(words)[1]].sum(axis=0) for words in pieces])
         lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         sizes = np.array([min(s for s in SPANS if s >= len(words)) for words in pieces])
@@ -235,31 +269,38 @@ class ItemSearch:
         """
         step = max(1, PRODUCTS_AT_ONCE // len(lengths))
         held = (LEAST_HELD * lengths).astype(np.float32)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
         for at in range(0, len(first), step):
             vectors = sums[last[at : at + step]] - sums[first[at : at + step]]
-            own = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-            # No product is larger than the passage's own length.
-            enough = np.nonzero(own >= 0.999 * held.min())[0]
-            own = np.maximum(own[enough], 1e-9)
-            products = vectors[enough] @ units
-            rows, columns = np.nonzero(products >= held)
-            cosines = products[rows, columns] / own[rows]
+            products = vectors @ units
+            close = np.flatnonzero(products >= held)
+            rows, columns = np.divmod(close, len(lengths))
+            own = np.sqrt(np.einsum("ij,ij->i", vectors[rows], vectors[rows]))
+            cosines = products.ravel()[close] / np.maximum(own, 1e-9)
             near = cosines >= LEAST_COSINE
-            yield from zip((enough[rows[near]] + at).tolist(), columns[near].tolist(), cosines[near].tolist())
+            found.append((rows[near] + at, columns[near], cosines[near]))
+        return tuple(np.concatenate(c) for c in zip(*found))
 
     def leaks(self, texts: list[str | None]):
         """Place of the text, item id, cosine and overlap for each item that a text gives away."""
-        some, total = [], 0
-        for k, text in enumerate(texts):
-            if words := words_of(text):
-                some.append((k, words))
-                total += len(words)
-            if total >= TEXT_AT_ONCE:
-                yield from self._search(some)
-                some, total = [], 0
-        if some:
+        for some in texts_together(texts):
             yield from self._search(some)
 
+    def _held(self, known: np.ndarray, items: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """How many words of each item stand anywhere among the known words from ``first`` to ``last``.
+
+        ``known`` has the words' places in the vocabulary. Sorted by word and then by place in the
+        text, it shows the next place of a word by one search.
+        """
+        size = len(known) + 1
+        order = np.sort(known.astype(np.int64) * size + np.arange(len(known)))
+        order = np.append(order, np.iinfo(np.int64).max)
+        lengths = self.ends[items] - self.begins[items]
+        cuts = np.cumsum(lengths) - lengths
+        words = self.wanted[np.arange(lengths.sum()) + np.repeat(self.begins[items] - cuts, lengths)] * size
+        there = order[np.searchsorted(order, words + np.repeat(first, lengths))] < words + np.repeat(last, lengths)
+        return np.add.reduceat(there, cuts, dtype=np.int64)
+
     def _search(self, texts: list[tuple[int, list[bytes]]]):
         at, places = self.vocabulary.known([w for _, words in texts for w in words])
         if not len(at):
@@ -268,7 +309,6 @@ class ItemSearch:
         sizes = np.array([len(words) for _, words in texts])
         ends = np.cumsum(sizes)
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        place = None
         for span, parts, units, lengths in self.groups:
             step = span // 4
             counts = -(-np.maximum(1, sizes - span // 2) // step)
@@ -276,22 +316,20 @@ class ItemSearch:
             starts = (np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)) * step
             begins = starts + (ends - sizes)[owners]
             first, last = np.searchsorted(at, begins), np.searchsorted(at, np.minimum(begins + span, ends[owners]))
-            owners, starts, parts = owners.tolist(), starts.tolist(), [self.parts[k] for k in parts]
-            for row, column, cosine in self._close(sums, first, last, units, lengths):
-                text, start, (item, before) = owners[row], starts[row], parts[column]
-                wanted, repeats = self.items[item][1], self.counts[item]
-                after = max(span, len(wanted) - before)
-                # half a span more on both sides, and a quarter for words put in between
-                around = max(0, start - before * 5 // 4 - span // 2), start + after + (after - span) // 4 + span // 2
-                if (text, around) != place:  # items close to one passage follow each other
-                    place, passage = (text, around), texts[text][1][slice(*around)]
-                    present = set(passage)
-                missing = repeats.keys() - present
-                if len(wanted) - len(missing) < LEAST_SHARE * len(wanted):
-                    continue
-                if len(wanted) - sum(map(repeats.__getitem__, missing)) < LEAST_SHARE * len(wanted):
-                    continue
-                leak, share = is_leak(wanted, passage)
+            rows, columns, cosines = self._close(sums, first, last, units, lengths)
+            if not len(rows):
+                continue
+            owners, starts, (items, before) = owners[rows], starts[rows], self.parts[parts[columns]].T
+            wanted = self.ends[items] - self.begins[items]
+            after = np.maximum(span, wanted - before)
+            # half a span more on both sides, and a quarter for words put in between
+            low = np.maximum(0, starts - before * 5 // 4 - span // 2)
+            high = np.minimum(starts + after + (after - span) // 4 + span // 2, sizes[owners])
+            begins = (ends - sizes)[owners]
+            held = self._held(places, items, np.searchsorted(at, begins + low), np.searchsorted(at, begins + high))
+            enough = held >= LEAST_SHARE * wanted
+            for text, item, start, end, cosine in zip(*(c[enough].tolist() for c in (owners, items, low, high, cosines))):
+                leak, share = is_leak(self.items[item][1], texts[text][1][start:end])
                 if leak:
                     best[text, item] = max(best.get((text, item), (0.0, 0.0)), (share, cosine))
         for (text, item), (share, cosine) in best.items():

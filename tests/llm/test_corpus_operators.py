@@ -383,3 +383,25 @@ def test_piece_counts_match_greedy_search(spark, texts):
 def test_failure_links_pop_several_pieces():
     counter = token_counts.PieceCounter([tuple(p) for p in (b"a", b"b", b"c", b"ab", b"abcd", b"bcx")])
     assert [counter[w] for w in ("abcd", "abc", "abcab", "bcx", "bca", "abz")] == [1, 2, 3, 1, 3, 1]
+
+
+def test_common_and_rare_words_count_alike(monkeypatch):
+    monkeypatch.setattr(decontamination, "COMMON_WORDS", 5)
+    rng = np.random.default_rng(1)
+    weights, thin = (rng.random(20) + 1).astype(np.float32), rng.normal(size=(20, 4)).astype(np.float32)
+    texts = [(rng.integers(0, 20, 90).astype(np.int32), np.array([0, 7, 40], np.int32)), (np.zeros(0, np.int32), np.zeros(0, np.int32))]
+    passages = np.array([np.bincount(p, minlength=20) for p in np.split(texts[0][0], [7, 40])])
+    matrix = passages * weights / np.sqrt(passages @ weights**2)[:, None]
+    assert np.allclose(decontamination.product(texts, weights, thin), matrix.T @ (matrix @ thin), rtol=1e-3, atol=1e-3)
+
+
+def test_words_of_an_item_are_counted_within_a_passage():
+    rng = np.random.default_rng(2)
+    items = [(k, [b"%d" % w for w in rng.integers(0, 30, size)]) for k, size in enumerate((3, 20, 150))]
+    vocabulary = decontamination.Vocabulary(items)
+    search = decontamination.ItemSearch(items, vocabulary, rng.normal(size=(len(vocabulary.place), 8)))
+    known = rng.integers(0, len(vocabulary.place), 200).astype(np.int32)
+    first, which = rng.integers(0, 200, 50), rng.integers(0, 3, 50)
+    last = np.minimum(200, first + rng.integers(0, 40, 50))
+    held = [np.isin(vocabulary.known(items[i][1])[1], known[a:b]).sum() for i, a, b in zip(which, first, last)]
+    assert search._held(known, which, first, last).tolist() == held
