@@ -129,3 +129,23 @@ def test_checkpoints_compute_rows_once_and_keep_none_in_memory(spark):
     stored = checkpointed(spark.range(1_000).mapInArrow(count, "id long"))
     assert stored.count() == seen.value == 1_000
     assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= cached
+
+
+def test_quantiles_sort_only_the_values_around_them(spark, monkeypatch):
+    from churnflow.operators import ordering
+
+    sorted_rows = []
+    totals = ordering.running_totals
+    monkeypatch.setattr(ordering, "running_totals", lambda df, *a, **k: sorted_rows.append(df.count()) or totals(df, *a, **k))
+    df = spark.range(50_001).select((F.col("id") * 11 % 50_001 / 4).alias("x"))
+    assert exact_quantiles(df, ["x"], [0.0, 0.25, 0.5, 1.0]) == {"x": [0.0, 3125.0, 6250.0, 12500.0]}
+    assert sorted_rows[0] < 100
+
+
+def test_quantiles_of_odd_columns(spark):
+    inf, nan = float("inf"), float("nan")
+    # Made-up columns: infinite ends, one value only, the widest range there is, a range too narrow to part, no value.
+    rows = [(-inf, 3.0, -1.7e308, 0.0, None), (1.0, 3.0, 0.0, 5e-324, nan), (2.0, None, 2.0, 5e-324, None), (inf, nan, 1.7e308, 1e-323, nan)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
+    found = exact_quantiles(df, list("abcde"), [0.0, 1 / 3, 2 / 3, 1.0])
+    assert found == {"a": [-inf, 1.0, 2.0, inf], "b": [3.0] * 4, "c": [-1.7e308, 0.0, 2.0, 1.7e308], "d": [0.0, 5e-324, 5e-324, 1e-323], "e": None}
