@@ -144,3 +144,21 @@ def test_tasks_of_a_fit_stay_few(spark):
     from churnflow.operators import training
 
     assert [training.training_partitions(spark.range(n)) for n in (10, 100_000, 3_000_000)] == [1, 6, training.MOST_TASKS]
+
+
+def test_models_are_fitted_at_the_same_time(spark, data, monkeypatch):
+    from threading import Barrier
+
+    together = Barrier(4, timeout=60)  # breaks unless four fits wait here at once
+
+    class Workflow:
+        spark = None
+        balanced = trials = staticmethod(lambda: None)
+
+        def model(self, name):
+            together.wait()
+            raise StopIteration(name)
+
+    Workflow.spark = spark
+    with pytest.raises(StopIteration):
+        models.train_and_register(Workflow())
